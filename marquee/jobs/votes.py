@@ -36,7 +36,7 @@ FROM ({VOTE_TOTALS_SQL}) v RIGHT JOIN ratings r ON v.title_id = r.title_id
 """
 
 
-def _refresh_sql(rounded: bool) -> str:
+def _refresh_sql(rounded: bool, log_sql: str = "SELECT title_id, score FROM vote_log") -> str:
     numerator = "(CAST(round(r.rating * 10) AS BIGINT) * r.num_votes + v.s10)"
     denominator = "(r.num_votes + v.c)"
     if rounded:
@@ -49,7 +49,7 @@ def _refresh_sql(rounded: bool) -> str:
            CASE WHEN v.c > 0 THEN {denominator} ELSE r.num_votes END::BIGINT AS num_votes
     FROM ratings r LEFT JOIN (
       SELECT title_id, sum(CAST(round(score * 10) AS BIGINT)) AS s10, count(*) AS c
-      FROM vote_log GROUP BY title_id
+      FROM ({log_sql}) GROUP BY title_id
     ) v ON r.title_id = v.title_id
     """
 
