@@ -16,7 +16,7 @@ the range-sorted helpers of ``ranking``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import (
@@ -166,15 +166,16 @@ def top_titles(info: DataFrame, k: int = 3, require_rated: bool = True) -> DataF
     A dense rank over (rating desc, title_id) gives every repeat of a title the
     same rank, so a title credited twice fills one slot; the rank filter is
     applied per task before the shuffle.  With ``require_rated`` people whose
-    best title is unrated (rating 0) are dropped: rank 1 holds the best rating.
+    best title is unrated (rating 0) are dropped, judged on the surviving rows.
     """
     ranked = top_k_per_group(
         info.select("person_id", "title_id", "title", "rating"), ["person_id"], top_order(), k, dense=True
     )
     distinct = ranked.dropDuplicates(["person_id", "rank"])
     if require_rated:
-        best = distinct.where((F.col("rank") == 1) & (F.col("rating") > 0)).select("person_id")
-        distinct = distinct.join(best, "person_id", "left_semi")
+        # At most k rows per person, already partitioned by person: no shuffle.
+        best = F.max("rating").over(Window.partitionBy("person_id"))
+        distinct = distinct.withColumn("_best", best).where(F.col("_best") > 0).drop("_best")
     return distinct.select("person_id", "rank", "title_id", "title", "rating")
 
 

@@ -45,11 +45,10 @@ def person_profiles(people: DataFrame, credits: DataFrame, titles: DataFrame, ra
         ).alias("collaborators"),
     )
     bios = people.select("person_id", "name", "birth_year", "death_year")
-    profiles = (
-        bios.join(counts, "person_id", "full")
-        .join(top, "person_id", "left")
-        .join(numbered, "person_id", "left")
-    )
+    # Cast-side parts share the person_id partitioning; the bios come last, so
+    # the full outer join's output needs no further exchange.
+    cast_side = counts.join(top, "person_id", "left").join(numbered, "person_id", "left")
+    profiles = bios.join(cast_side, "person_id", "full")
     return profiles.select(
         "person_id", "name", "birth_year", "death_year", "credit_count", "top_titles", "collaborators"
     )
