@@ -42,11 +42,16 @@ def stream_path(root: str, name: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
+# Files per micro-batch when a stored table is replayed as a stream: bounds the
+# size of each batch (and of its state update) however large the table is.
+REPLAY_FILES_PER_TRIGGER = 256
+
+
 def read_table_stream(
     spark: SparkSession,
     root: str,
     name: str,
-    files_per_trigger: int | None = None,
+    files_per_trigger: int | None = REPLAY_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Streaming read of a catalogue table, replayable from its files."""
     schema = read_table(spark, root, name).schema

@@ -72,10 +72,14 @@ def adult_flag(is_adult: str = "is_adult"):
 
 
 def write_keyed(df: DataFrame, path: str, key: str, partitions: int | None = None) -> DataFrame:
-    """Store ``df`` range-partitioned and sorted on ``key``; return the stored table."""
+    """Store ``df`` range-partitioned and sorted on ``key``; return the stored table.
+
+    Without an explicit ``partitions`` adaptive execution sizes the ranges
+    from the data, so small tables do not end up as many tiny files.
+    """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.repartitionByRange(n, key).sortWithinPartitions(key).write.mode("errorifexists").parquet(path)
+    ranged = df.repartitionByRange(partitions, key) if partitions else df.repartitionByRange(key)
+    ranged.sortWithinPartitions(key).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
