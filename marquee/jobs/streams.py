@@ -128,9 +128,10 @@ SELECT window_start, window_end, CAST(rank AS INTEGER) AS rank, title_id, mean_s
 
 
 def top_titles_per_window(spark: SparkSession, root: str) -> DataFrame:
-    means = live.sliding_means(_enriched(spark, root), MEAN_WINDOW, MEAN_SLIDE, extra_keys=("title",))
-    table = outputs.materialize(spark, "sliding_title_means", means, ["window_start", "title_id"])
-    return views.top_per_window(table, TOP_K, keep=["title"])
+    """Best three catalogued titles per sliding window; the catalogue is joined
+    to the materialized window means, not inside each micro-batch."""
+    known = views.known_titles(sliding_means(spark, root), read_table(spark, root, "titles"))
+    return views.top_per_window(known, TOP_K, keep=["title"])
 
 
 TOP_TITLES_PER_WINDOW_SQL = f"""
@@ -159,9 +160,8 @@ TUMBLING_COUNTS_SQL = _tumbling_sql(VALID_VOTES_SQL)
 
 
 def trending_last_seen(spark: SparkSession, root: str) -> DataFrame:
-    counts = live.tumbling_counts(_enriched(spark, root), COUNT_WINDOW, extra_keys=("title",))
-    table = outputs.materialize(spark, "title_counts", counts, ["window_start", "title_id"])
-    return views.trending_last_seen(table, keep=["title"])
+    known = views.known_titles(tumbling_counts(spark, root), read_table(spark, root, "titles"))
+    return views.trending_last_seen(known, keep=["title"])
 
 
 TRENDING_LAST_SEEN_SQL = f"""
@@ -173,11 +173,10 @@ SELECT window_start, window_end, title_id, title, n, prev FROM (
 
 
 def trending_adjacent(spark: SparkSession, root: str) -> DataFrame:
-    pairs = live.adjacent_window_counts(_enriched(spark, root), COUNT_WINDOW, extra_keys=("title",))
+    pairs = live.adjacent_window_counts(live.valid_votes(_votes(spark, root)), COUNT_WINDOW)
     table = outputs.materialize(spark, "adjacent_counts", pairs, ["window_start", "title_id"])
-    return table.where(F.col("n") > F.col("prev")).select(
-        "window_start", "window_end", "title_id", "title", "n", "prev"
-    )
+    known = views.known_titles(table.where(F.col("n") > F.col("prev")), read_table(spark, root, "titles"))
+    return known.select("window_start", "window_end", "title_id", "title", "n", "prev")
 
 
 TRENDING_ADJACENT_SQL = f"""

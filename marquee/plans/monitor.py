@@ -1,10 +1,12 @@
 """Live vote monitor: the vote log, the sliding top three titles and trending
-titles, all fed by one enriched vote stream.
+titles, all fed by one live vote stream.
 
 Each output is its own streaming query with its own checkpoint, so each can
 be stopped, restarted or replayed independently; all three read the same
 replayable source.  The log is append-only; the top three and the trend are
-read from their materialized window aggregates.
+read from their materialized window aggregates, which are kept per title id
+and joined to the catalogue when read, so only the log joins inside each
+micro-batch.
 """
 
 from __future__ import annotations
@@ -42,12 +44,12 @@ def start_vote_monitor(
     mean_slide: int = 60,
     count_window: int = 360,
 ) -> list[StreamingQuery]:
-    """Start the three monitor queries on one enriched stream."""
-    enriched = live.enrich(votes, titles)
-    means = live.sliding_means(enriched, mean_window, mean_slide, lateness, extra_keys=("title",))
-    counts = live.tumbling_counts(enriched, count_window, lateness, extra_keys=("title",))
+    """Start the three monitor queries on one vote stream."""
+    valid = live.valid_votes(votes)
+    means = live.sliding_means(valid, mean_window, mean_slide, lateness)
+    counts = live.tumbling_counts(valid, count_window, lateness)
     return [
-        start_log_stream(enriched, folders.log, log_window, trigger, name=None),
+        start_log_stream(live.enrich(votes, titles), folders.log, log_window, trigger),
         runner.upsert_batches(means, folders.means.out, folders.means.checkpoint, trigger),
         runner.upsert_batches(counts, folders.counts.out, folders.counts.checkpoint, trigger),
     ]
@@ -57,13 +59,10 @@ def read_vote_monitor(
     spark: SparkSession, votes: DataFrame, titles: DataFrame, folders: MonitorFolders, k: int = 3
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(vote log, top titles per window, trending titles) as written so far."""
-    enriched = live.enrich(votes, titles)
     keys = ["window_start", "title_id"]
-    means = runner.latest_rows(
-        spark, folders.means.out, keys, live.sliding_means(enriched, extra_keys=("title",))
-    )
-    counts = runner.latest_rows(
-        spark, folders.counts.out, keys, live.tumbling_counts(enriched, extra_keys=("title",))
-    )
+    means = runner.latest_rows(spark, folders.means.out, keys, live.sliding_means(votes))
+    counts = runner.latest_rows(spark, folders.counts.out, keys, live.tumbling_counts(votes))
     log = read_vote_log(spark, folders.log.out)
-    return log, views.top_per_window(means, k, keep=["title"]), views.trending_last_seen(counts, keep=["title"])
+    top = views.top_per_window(views.known_titles(means, titles), k, keep=["title"])
+    trending = views.trending_last_seen(views.known_titles(counts, titles), keep=["title"])
+    return log, top, trending
