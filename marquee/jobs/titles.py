@@ -107,3 +107,17 @@ SELECT CAST(row_number() OVER (ORDER BY r.rating DESC, t.title_id) AS INTEGER) A
 FROM titles t JOIN ratings r ON t.title_id = r.title_id
 WHERE r.rating > 9.0
 """
+
+
+def genre_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Vote-weighted mean rating, rated titles and votes per genre."""
+    c = Catalogue(spark, root)
+    return ops.genre_ratings(c.titles, c.ratings)
+
+
+GENRE_RATINGS_SQL = f"""
+SELECT g.genre, count(*)::BIGINT AS titles, sum(r.num_votes)::BIGINT AS votes,
+       CAST(sum(CAST(r.rating * 10 AS BIGINT) * r.num_votes) AS DOUBLE) / sum(r.num_votes) / 10 AS mean_rating
+FROM ({TITLE_GENRES_SQL}) g JOIN ratings r ON g.title_id = r.title_id
+GROUP BY g.genre
+"""

@@ -189,3 +189,27 @@ SELECT line_no,
 FROM vote_feed
 """
 
+
+
+def rating_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Titles whose published rating moves when the whole vote log is folded in."""
+    c = Catalogue(spark, root)
+    return ops.rating_changes(c.ratings, c.vote_log, c.titles)
+
+
+RATING_CHANGES_SQL = f"""
+SELECT r.title_id, t.primary_title AS title, CAST(r.rating AS DOUBLE) AS old_rating, n.rating AS new_rating,
+       r.num_votes AS old_num_votes, n.num_votes AS new_num_votes, n.rating - CAST(r.rating AS DOUBLE) AS change
+FROM ratings r
+JOIN ({REFRESHED_RATINGS_ROUNDED_SQL}) n ON r.title_id = n.title_id
+LEFT JOIN titles t ON t.title_id = r.title_id
+WHERE n.rating <> CAST(r.rating AS DOUBLE)
+"""
+
+
+def distinct_votes(spark: SparkSession, root: str) -> DataFrame:
+    """Votes with the collector's repeated deliveries removed: one row per vote_id."""
+    return ops.distinct_votes(Catalogue(spark, root).votes)
+
+
+DISTINCT_VOTES_SQL = "SELECT DISTINCT * FROM votes"

@@ -74,6 +74,22 @@ def refresh_ratings(ratings: DataFrame, vote_log: DataFrame, rounded: bool = Tru
     )
 
 
+def rating_changes(ratings: DataFrame, vote_log: DataFrame, titles: DataFrame) -> DataFrame:
+    """Titles whose published (rounded) rating differs from the base rating after a refresh."""
+    refreshed = refresh_ratings(ratings, vote_log, rounded=True).select(
+        "title_id", F.col("rating").alias("new_rating"), F.col("num_votes").alias("new_num_votes")
+    )
+    base = ratings.select(
+        "title_id", F.col("rating").cast("double").alias("old_rating"), F.col("num_votes").alias("old_num_votes")
+    )
+    changed = base.join(refreshed, "title_id").where(F.col("new_rating") != F.col("old_rating"))
+    names = titles.select("title_id", F.col("primary_title").alias("title"))
+    return changed.join(names, "title_id", "left").select(
+        "title_id", "title", "old_rating", "new_rating", "old_num_votes", "new_num_votes",
+        (F.col("new_rating") - F.col("old_rating")).alias("change"),
+    )
+
+
 def round_mean_scores(vote_log: DataFrame) -> DataFrame:
     """Mean logged score per title and its half-up rounding to one decimal."""
     totals = vote_log.groupBy("title_id").agg(
@@ -92,6 +108,15 @@ def round_mean_scores(vote_log: DataFrame) -> DataFrame:
 # Vote counters
 
 
+def distinct_votes(votes: DataFrame) -> DataFrame:
+    """One row per vote_id: copies delivered twice by the collector are dropped.
+
+    Copies are whole-row repeats, so keeping any one of them is exact; the
+    shuffle is on vote_id, which no title's popularity can skew.
+    """
+    return votes.dropDuplicates(["vote_id"])
+
+
 def valid_votes(votes: DataFrame) -> DataFrame:
     """Votes with a title id and a score; scores are not range-checked."""
     return votes.where(is_valid_vote())

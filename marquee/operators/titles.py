@@ -43,6 +43,23 @@ def genre_counts(titles: DataFrame) -> DataFrame:
     return explode_genres(titles).groupBy("genre").agg(F.count(F.lit(1)).alias("n"))
 
 
+def genre_ratings(titles: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per genre: rated titles, their votes, and the vote-weighted mean rating.
+
+    The mean is computed in tenths (sum of rating * 10 * votes over the votes),
+    so it is exact before the final division.
+    """
+    rated = explode_genres(titles).join(ratings.select("title_id", "rating", "num_votes"), "title_id")
+    totals = rated.groupBy("genre").agg(
+        F.count(F.lit(1)).alias("titles"),
+        F.sum("num_votes").alias("votes"),
+        F.sum((F.col("rating") * 10).cast("bigint") * F.col("num_votes")).alias("_tenths"),
+    )
+    return totals.select(
+        "genre", "titles", "votes", (F.col("_tenths") / F.col("votes") / 10).alias("mean_rating")
+    )
+
+
 def filter_rating_above(ratings: DataFrame, threshold: float = 9.0) -> DataFrame:
     """Ratings strictly above ``threshold`` (compared as decimals)."""
     return ratings.where(F.col("rating") > F.lit(threshold).cast(RATING_TYPE))

@@ -54,6 +54,9 @@ CASES = {
     "vote_minutes": (votes.vote_minutes, votes.VOTE_MINUTES_SQL),
     "vote_window_labels": (votes.vote_window_labels, votes.VOTE_WINDOW_LABELS_SQL),
     "parsed_feed_lines": (votes.parsed_feed_lines, votes.PARSED_FEED_LINES_SQL),
+    "genre_ratings": (titles.genre_ratings, titles.GENRE_RATINGS_SQL),
+    "rating_changes": (votes.rating_changes, votes.RATING_CHANGES_SQL),
+    "distinct_votes": (votes.distinct_votes, votes.DISTINCT_VOTES_SQL),
 }
 
 
