@@ -98,8 +98,14 @@ FROM ({VALID_VOTES_SQL}) v JOIN titles t ON v.title_id = t.title_id
 
 
 def sliding_means(spark: SparkSession, root: str) -> DataFrame:
-    means = live.sliding_means(live.valid_votes(_votes(spark, root)), MEAN_WINDOW, MEAN_SLIDE)
-    return outputs.materialize(spark, "sliding_means", means, ["window_start", "title_id"])
+    """Mean score per title in 300 s windows sliding by 60 s.
+
+    The stream keeps one 60 s pane per title; windows are assembled from five
+    panes when read.
+    """
+    panes = live.pane_totals(live.valid_votes(_votes(spark, root)), MEAN_SLIDE)
+    table = outputs.materialize(spark, "vote_panes", panes, ["pane_start", "title_id"])
+    return views.sliding_from_panes(table, MEAN_WINDOW, MEAN_SLIDE)
 
 
 def _sliding_sql(rows_sql: str, extra: str = "") -> str:

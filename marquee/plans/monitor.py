@@ -25,12 +25,12 @@ from marquee.streaming.outputs import RunFolders, start_log_stream
 @dataclass
 class MonitorFolders:
     log: RunFolders
-    means: RunFolders
+    panes: RunFolders
     counts: RunFolders
 
     @classmethod
     def under(cls, base: str) -> MonitorFolders:
-        return cls(*[RunFolders(f"{base}/{n}/out", f"{base}/{n}/checkpoint") for n in ("log", "means", "counts")])
+        return cls(*[RunFolders(f"{base}/{n}/out", f"{base}/{n}/checkpoint") for n in ("log", "panes", "counts")])
 
 
 def start_vote_monitor(
@@ -46,22 +46,28 @@ def start_vote_monitor(
 ) -> list[StreamingQuery]:
     """Start the three monitor queries on one vote stream."""
     valid = live.valid_votes(votes)
-    means = live.sliding_means(valid, mean_window, mean_slide, lateness)
+    panes = live.pane_totals(valid, mean_slide, lateness)
     counts = live.tumbling_counts(valid, count_window, lateness)
     return [
         start_log_stream(live.enrich(votes, titles), folders.log, log_window, trigger),
-        runner.upsert_batches(means, folders.means.out, folders.means.checkpoint, trigger),
+        runner.upsert_batches(panes, folders.panes.out, folders.panes.checkpoint, trigger),
         runner.upsert_batches(counts, folders.counts.out, folders.counts.checkpoint, trigger),
     ]
 
 
 def read_vote_monitor(
-    spark: SparkSession, votes: DataFrame, titles: DataFrame, folders: MonitorFolders, k: int = 3
+    spark: SparkSession,
+    votes: DataFrame,
+    titles: DataFrame,
+    folders: MonitorFolders,
+    k: int = 3,
+    mean_window: int = 300,
+    mean_slide: int = 60,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(vote log, top titles per window, trending titles) as written so far."""
-    keys = ["window_start", "title_id"]
-    means = runner.latest_rows(spark, folders.means.out, keys, live.sliding_means(votes))
-    counts = runner.latest_rows(spark, folders.counts.out, keys, live.tumbling_counts(votes))
+    panes = runner.latest_rows(spark, folders.panes.out, ["pane_start", "title_id"], live.pane_totals(votes))
+    means = views.sliding_from_panes(panes, mean_window, mean_slide)
+    counts = runner.latest_rows(spark, folders.counts.out, ["window_start", "title_id"], live.tumbling_counts(votes))
     log = read_vote_log(spark, folders.log.out)
     top = views.top_per_window(views.known_titles(means, titles), k, keep=["title"])
     trending = views.trending_last_seen(views.known_titles(counts, titles), keep=["title"])

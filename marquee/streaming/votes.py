@@ -92,6 +92,19 @@ def sliding_means(
     return means.select(*_window_cols(), "title_id", *extra_keys, "mean_score", "n")
 
 
+def pane_totals(votes: DataFrame, pane_seconds: int = 60, lateness: str | None = None) -> DataFrame:
+    """Score sum and vote count per title in each tumbling pane.
+
+    Sliding windows whose length and slide are multiples of the pane are
+    assembled from these panes (``views.sliding_from_panes``), so each vote
+    updates one state entry instead of length/slide of them.
+    """
+    window = F.window(TIME_COL, seconds(pane_seconds))
+    grouped = with_lateness(votes, lateness).groupBy(window.alias("window"), "title_id")
+    totals = grouped.agg(F.sum("score").alias("score_sum"), F.count(F.lit(1)).alias("n"))
+    return totals.select(F.col("window.start").alias("pane_start"), "title_id", "score_sum", "n")
+
+
 def tumbling_counts(
     votes: DataFrame, length_seconds: int = 360, lateness: str | None = None, extra_keys: tuple = ()
 ) -> DataFrame:

@@ -127,3 +127,18 @@ def test_stream_operators_match_batch_on_any_order(spark):
     assert views.trending_adjacent(counts, 360).count() == live.adjacent_window_counts(votes, 360).where(
         F.col("n") > F.col("prev")
     ).count()
+
+
+@SETTINGS
+@given(
+    votes=st.lists(
+        st.tuples(st.sampled_from(["tt1", "tt2", "tt3"]), half_scores, st.integers(0, 3600)), min_size=1, max_size=40
+    )
+)
+def test_windows_from_panes_equal_direct_sliding_windows(spark, votes):
+    start = dt.datetime(2024, 3, 1)
+    rows = [(t, s, start + dt.timedelta(seconds=sec)) for t, s, sec in votes]
+    df = spark.createDataFrame(rows, "title_id STRING, score DOUBLE, received_at TIMESTAMP")
+    direct = live.sliding_means(df, 300, 60)
+    assembled = views.sliding_from_panes(live.pane_totals(df, 60), 300, 60)
+    assert direct.exceptAll(assembled).count() == 0 and assembled.exceptAll(direct).count() == 0
