@@ -74,6 +74,7 @@ def _filmography(spark: SparkSession, root: str) -> DataFrame:
 
 
 def credits_without_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Credits without the header lines left inside concatenated dumps."""
     return ops.drop_header_rows(Catalogue(spark, root).credits)
 
 
@@ -81,6 +82,7 @@ CREDITS_WITHOUT_HEADERS_SQL = "SELECT * FROM credits WHERE title_id <> 'tconst'"
 
 
 def cast_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Cast credits: category exactly actor, actress or self."""
     return ops.cast_credits(Catalogue(spark, root).credits)
 
 
@@ -88,6 +90,7 @@ CAST_EXACT_SQL = CAST_SQL
 
 
 def cast_contains(spark: SparkSession, root: str) -> DataFrame:
+    """Cast credits by the looser test: actor, or a category containing actress or self."""
     return ops.cast_credits(Catalogue(spark, root).credits, contains=True)
 
 
@@ -98,6 +101,7 @@ WHERE category = 'actor' OR contains(category, 'actress') OR contains(category,
 
 
 def people_with_rated_film(spark: SparkSession, root: str) -> DataFrame:
+    """Credit-info rows of the people with at least one rated title."""
     return ops.with_rated_film(_credit_info(spark, root))
 
 
@@ -112,14 +116,17 @@ WHERE person_id IN (SELECT person_id FROM ({CREDIT_INFO_SQL}) GROUP BY person_id
 
 
 def credit_info(spark: SparkSession, root: str) -> DataFrame:
+    """Each cast credit with its title name and rating; people not consulted."""
     return _credit_info(spark, root)
 
 
 def filmography(spark: SparkSession, root: str) -> DataFrame:
+    """Each cast credit of a known person in a known title, with name, title and rating."""
     return _filmography(spark, root)
 
 
 def costar_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Every ordered pair of different cast members sharing a title."""
     return ops.costar_pairs(_credit_info(spark, root))
 
 
@@ -131,6 +138,7 @@ COSTAR_PAIRS_SQL = _pairs_sql(CREDIT_INFO_SQL)
 
 
 def credit_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Cast credits per person, with no join."""
     return ops.credit_counts(_catalogue(spark, root)[1])
 
 
@@ -138,6 +146,7 @@ CREDIT_COUNTS_SQL = f"SELECT person_id, count(*)::BIGINT AS n FROM ({CAST_SQL})
 
 
 def filmography_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Filmography credits per person (credits that survive the joins)."""
     return ops.filmography_counts(_filmography(spark, root))
 
 
@@ -145,6 +154,7 @@ FILMOGRAPHY_COUNTS_SQL = f"SELECT person_id, count(*)::BIGINT AS n FROM ({FILMOG
 
 
 def distinct_title_id_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Exact number of distinct titles each person is cast in, with no join."""
     return ops.distinct_title_id_counts(_catalogue(spark, root)[1])
 
 
@@ -154,10 +164,12 @@ SELECT person_id, count(DISTINCT title_id)::BIGINT AS n FROM ({CAST_SQL}) GROUP
 
 
 def approx_distinct_title_id_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct titles per person (HyperLogLog++, well within 5%)."""
     return ops.approx_distinct_title_id_counts(_catalogue(spark, root)[1])
 
 
 def distinct_title_name_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct title names per known person; same-named titles count once."""
     c, cast = _catalogue(spark, root)
     return ops.distinct_title_name_counts(cast, c.people, c.titles)
 
@@ -172,6 +184,7 @@ SELECT person_id, name, count(DISTINCT title)::BIGINT AS n FROM ({FILMOGRAPHY_SQ
 
 
 def top_titles_per_person(spark: SparkSession, root: str) -> DataFrame:
+    """Each rated person's three best distinct titles, one row per rank."""
     return ops.top_titles(_credit_info(spark, root), 3, require_rated=True)
 
 
@@ -179,6 +192,7 @@ TOP_TITLES_PER_PERSON_SQL = _top_sql(CREDIT_INFO_SQL, 3, require_rated=True)
 
 
 def top_titles_with_count(spark: SparkSession, root: str) -> DataFrame:
+    """Each known person's film count and top three titles as a list."""
     return ops.top_titles_with_count(_filmography(spark, root), 3)
 
 
@@ -194,6 +208,7 @@ LEFT JOIN (
 
 
 def top_titles_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Each person's top three titles as columns r1..r3 ('title%rating'), with a credit count."""
     return ops.top_titles_wide(_credit_info(spark, root), 3)
 
 
@@ -211,6 +226,7 @@ LEFT JOIN (
 
 
 def packed_top_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Each rated person's top title ids packed into one '%'-joined string."""
     return ops.packed_top_titles(_credit_info(spark, root), 3)
 
 
@@ -225,6 +241,7 @@ FROM ({TOP_TITLES_PER_PERSON_SQL}) GROUP BY person_id
 
 
 def collaborators(spark: SparkSession, root: str) -> DataFrame:
+    """Each known person's sorted list of (co-star, shared title) entries."""
     return ops.collaborators(_filmography(spark, root))
 
 
@@ -237,6 +254,7 @@ FROM ({_pairs_sql(FILMOGRAPHY_SQL)}) GROUP BY person_id
 
 
 def collaborators_numbered(spark: SparkSession, root: str) -> DataFrame:
+    """Each person's (co-star, title) entries numbered from 1."""
     return ops.collaborators_numbered(_credit_info(spark, root))
 
 
@@ -253,6 +271,7 @@ FROM ({COSTAR_PAIRS_SQL})
 
 
 def people_by_film_count(spark: SparkSession, root: str) -> DataFrame:
+    """All known cast members ranked by filmography credits."""
     return ops.people_by_film_count(_filmography(spark, root))
 
 
@@ -263,6 +282,7 @@ FROM (SELECT person_id, name, count(*)::BIGINT AS n FROM ({FILMOGRAPHY_SQL}) GRO
 
 
 def top_people_by_credits(spark: SparkSession, root: str) -> DataFrame:
+    """The ten known cast members with the most filmography credits."""
     return ops.top_people_by_credits(_filmography(spark, root), 10)
 
 
@@ -270,6 +290,7 @@ TOP_PEOPLE_BY_CREDITS_SQL = f"SELECT * FROM ({PEOPLE_BY_FILM_COUNT_SQL}) WHERE r
 
 
 def top_people_by_title_names(spark: SparkSession, root: str) -> DataFrame:
+    """The ten known cast members credited in the most distinct title names."""
     c, cast = _catalogue(spark, root)
     return ops.top_people_by_title_names(cast, c.people, c.titles, 10)
 
@@ -283,6 +304,7 @@ SELECT * FROM (
 
 
 def top_people_by_title_ids(spark: SparkSession, root: str) -> DataFrame:
+    """The ten people cast in the most distinct titles, with no join."""
     return ops.top_people_by_title_ids(_catalogue(spark, root)[1], 10)
 
 
@@ -295,6 +317,7 @@ SELECT * FROM (
 
 
 def top_people_names_after_cut(spark: SparkSession, root: str) -> DataFrame:
+    """Names of the ten people cast in the most distinct titles, looked up after the cut."""
     c, cast = _catalogue(spark, root)
     return ops.top_people_names_after_cut(cast, c.people, 10)
 
@@ -306,6 +329,7 @@ FROM ({TOP_PEOPLE_BY_TITLE_IDS_SQL}) t JOIN people p ON t.person_id = p.person_i
 
 
 def life_statuses(spark: SparkSession, root: str) -> DataFrame:
+    """Each person's death year as text, or 'Still alive!'."""
     people = Catalogue(spark, root).people
     return people.select("person_id", life_status("death_year").alias("status"))
 

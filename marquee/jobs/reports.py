@@ -84,6 +84,7 @@ FROM (SELECT person_id, unnest(collaborators) AS c FROM wanted)
 
 
 def actor_report(spark: SparkSession, root: str) -> DataFrame:
+    """Ranking by film count, top ten, top three titles and named co-stars from one shared join."""
     c = Catalogue(spark, root)
     film = filmography(cast_credits(c.credits), c.people, c.titles, c.ratings)
     return report.actor_report(film)

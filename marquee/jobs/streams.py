@@ -66,6 +66,7 @@ FEED_ARCHIVE_SQL = "SELECT line FROM vote_feed"
 
 
 def enriched_votes(spark: SparkSession, root: str) -> DataFrame:
+    """Known live votes with their title name."""
     return outputs.append_rows(spark, "enriched_votes", _enriched(spark, root))
 
 
@@ -122,6 +123,7 @@ SLIDING_MEANS_SQL = _sliding_sql(VALID_VOTES_SQL)
 
 
 def top_ids_per_window(spark: SparkSession, root: str) -> DataFrame:
+    """The three title ids with the best mean score in each sliding window."""
     return views.top_per_window(sliding_means(spark, root), TOP_K)
 
 
@@ -149,6 +151,7 @@ SELECT window_start, window_end, CAST(rank AS INTEGER) AS rank, title_id, title,
 
 
 def tumbling_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Live votes per title in each 360 s tumbling window."""
     counts = live.tumbling_counts(live.valid_votes(_votes(spark, root)), COUNT_WINDOW)
     return outputs.materialize(spark, "tumbling_counts", counts, ["window_start", "title_id"])
 
@@ -166,6 +169,7 @@ TUMBLING_COUNTS_SQL = _tumbling_sql(VALID_VOTES_SQL)
 
 
 def trending_last_seen(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogued titles whose window count beats their last window with votes."""
     known = views.known_titles(tumbling_counts(spark, root), read_table(spark, root, "titles"))
     return views.trending_last_seen(known, keep=["title"])
 
@@ -179,6 +183,7 @@ SELECT window_start, window_end, title_id, title, n, prev FROM (
 
 
 def trending_adjacent(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogued titles whose window count beats the directly preceding window."""
     pairs = live.adjacent_window_counts(live.valid_votes(_votes(spark, root)), COUNT_WINDOW)
     table = outputs.materialize(spark, "adjacent_counts", pairs, ["window_start", "title_id"])
     known = views.known_titles(table.where(F.col("n") > F.col("prev")), read_table(spark, root, "titles"))
@@ -226,5 +231,6 @@ def start_window_counts(
 
 
 def read_window_counts(spark: SparkSession, run: outputs.RunFolders, like: DataFrame) -> DataFrame:
+    """Current window counts of a job started with ``start_window_counts``."""
     return runner.latest_rows(spark, run.out, ["window_start", "title_id"], like)
 

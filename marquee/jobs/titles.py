@@ -28,6 +28,7 @@ SELECT person_id, title_id FROM credits WHERE {CAST_FILTER_SQL}
 
 
 def titles_with_genres(spark: SparkSession, root: str) -> DataFrame:
+    """Titles that list at least one genre."""
     return ops.filter_missing_genres(Catalogue(spark, root).titles)
 
 
@@ -35,6 +36,7 @@ TITLES_WITH_GENRES_SQL = "SELECT * FROM titles WHERE genres IS NOT NULL"
 
 
 def title_genres(spark: SparkSession, root: str) -> DataFrame:
+    """One row per title and distinct genre."""
     return ops.explode_genres(Catalogue(spark, root).titles)
 
 
@@ -46,6 +48,7 @@ WHERE genre <> ''
 
 
 def genre_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Titles per genre, a title counting under each of its genres."""
     return ops.genre_counts(Catalogue(spark, root).titles)
 
 
@@ -55,6 +58,7 @@ SELECT genre, count(*)::BIGINT AS n FROM ({TITLE_GENRES_SQL}) GROUP BY genre
 
 
 def ratings_above_nine(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings strictly above 9.0."""
     return ops.filter_rating_above(Catalogue(spark, root).ratings, 9.0)
 
 
@@ -62,6 +66,7 @@ RATINGS_ABOVE_NINE_SQL = "SELECT title_id, rating, num_votes FROM ratings WHERE
 
 
 def rated_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Titles that have a rating, with the rating."""
     c = Catalogue(spark, root)
     return ops.title_rating(c.titles, c.ratings)
 
@@ -73,6 +78,7 @@ FROM titles t JOIN ratings r ON t.title_id = r.title_id
 
 
 def titles_with_rating_or_zero(spark: SparkSession, root: str) -> DataFrame:
+    """Every title with its rating, 0.0 when unrated."""
     c = Catalogue(spark, root)
     return ops.title_rating_left(c.titles, c.ratings)
 
@@ -84,6 +90,7 @@ FROM titles t LEFT JOIN ratings r ON t.title_id = r.title_id
 
 
 def title_info(spark: SparkSession, root: str) -> DataFrame:
+    """Every id in titles or ratings, with title ('' if none) and rating (0.0 if none)."""
     c = Catalogue(spark, root)
     return ops.title_info(c.titles, c.ratings)
 
@@ -97,6 +104,7 @@ FROM titles t FULL OUTER JOIN ratings r ON t.title_id = r.title_id
 
 
 def best_rated_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Titles rated strictly above 9.0, ranked best first."""
     c = Catalogue(spark, root)
     return ops.best_rated_titles(c.titles, c.ratings, 9.0)
 

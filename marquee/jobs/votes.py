@@ -17,6 +17,7 @@ VALID_VOTES_SQL = "SELECT * FROM votes WHERE title_id IS NOT NULL AND score IS N
 
 
 def vote_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Sum and count of logged scores per title."""
     return ops.vote_totals(Catalogue(spark, root).vote_log)
 
 
@@ -26,6 +27,7 @@ SELECT title_id, sum(score) AS score_sum, count(*)::BIGINT AS vote_count FROM vo
 
 
 def ratings_with_vote_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Every rating with its logged vote totals; unrated log titles drop."""
     c = Catalogue(spark, root)
     return ops.join_votes_to_ratings(c.vote_log, c.ratings)
 
@@ -55,6 +57,7 @@ def _refresh_sql(rounded: bool, log_sql: str = "SELECT title_id, score FROM vote
 
 
 def refreshed_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings with the whole vote log folded in, unrounded."""
     c = Catalogue(spark, root)
     return ops.refresh_ratings(c.ratings, c.vote_log, rounded=False)
 
@@ -63,6 +66,7 @@ REFRESHED_RATINGS_SQL = _refresh_sql(rounded=False)
 
 
 def refreshed_ratings_rounded(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings with the whole vote log folded in, rounded half-up to one decimal."""
     c = Catalogue(spark, root)
     return ops.refresh_ratings(c.ratings, c.vote_log, rounded=True)
 
@@ -71,6 +75,7 @@ REFRESHED_RATINGS_ROUNDED_SQL = _refresh_sql(rounded=True)
 
 
 def rounded_mean_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Mean logged score per title and its half-up rounding."""
     return ops.round_mean_scores(Catalogue(spark, root).vote_log)
 
 
@@ -82,6 +87,7 @@ FROM vote_log GROUP BY title_id
 
 
 def zeroed_vote_counters(spark: SparkSession, root: str) -> DataFrame:
+    """Ten zeroed vote counters per title."""
     return ops.histogram_dense(Catalogue(spark, root).titles)
 
 
@@ -92,6 +98,7 @@ FROM titles, range(1, 11) AS r(s)
 
 
 def vote_counters_after_votes(spark: SparkSession, root: str) -> DataFrame:
+    """Per-(title, score) counters after applying every valid vote."""
     c = Catalogue(spark, root)
     return ops.histogram_from_titles(c.titles, c.votes)
 
@@ -106,6 +113,7 @@ SELECT title_id, score, sum(votes)::BIGINT AS votes FROM (
 
 
 def vote_counts_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Per-title vote counts for scores 1..10 as columns q1..q10."""
     c = Catalogue(spark, root)
     return ops.histogram_wide(c.titles, c.votes)
 
@@ -124,6 +132,7 @@ FROM (
 
 
 def vote_weighted_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Vote-weighted mean score per title from its counters."""
     c = Catalogue(spark, root)
     return ops.histogram_score(c.titles, c.votes)
 
@@ -140,6 +149,7 @@ FROM (
 
 
 def keyed_vote_counters(spark: SparkSession, root: str) -> DataFrame:
+    """Vote counters keyed as 'title&score'."""
     return ops.keyed_counters(Catalogue(spark, root).votes)
 
 
@@ -152,6 +162,7 @@ FROM ({VALID_VOTES_SQL}) GROUP BY title_id, score
 
 
 def vote_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """Minute of the hour (UTC) at which each vote arrived."""
     votes = Catalogue(spark, root).votes
     return votes.select("vote_id", minute_of_hour("received_at").alias("minute"))
 
@@ -162,6 +173,7 @@ SELECT vote_id, CAST((floor(epoch_us(received_at) / 60000000)::BIGINT % 60) AS I
 
 
 def vote_window_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Log folder label (end of the 5-minute window) of each vote."""
     votes = Catalogue(spark, root).votes
     return votes.select("vote_id", window_label("received_at", 300).alias("window_label"))
 
@@ -175,6 +187,7 @@ FROM votes
 
 
 def parsed_feed_lines(spark: SparkSession, root: str, tab_runs: bool = False) -> DataFrame:
+    """Raw feed lines split on tabs and typed; unreadable numbers become null."""
     feed = Catalogue(spark, root).vote_feed
     title_id, score = parse_vote_line("line", tab_runs)
     return feed.select("line_no", title_id.alias("title_id"), score.alias("score"))

@@ -257,16 +257,19 @@ def people_by_film_count(film: DataFrame) -> DataFrame:
 
 
 def top_people_by_credits(film: DataFrame, k: int = 10) -> DataFrame:
+    """The k people with the most filmography credits."""
     counts = film.groupBy("person_id", "name").agg(F.count(F.lit(1)).alias("n"))
     return top_k(counts, count_order(), k).select("rank", "person_id", "name", "n")
 
 
 def top_people_by_title_names(cast: DataFrame, people: DataFrame, titles: DataFrame, k: int = 10) -> DataFrame:
+    """The k known people credited in the most distinct title names."""
     counts = distinct_title_name_counts(cast, people, titles)
     return top_k(counts, count_order(), k).select("rank", "person_id", "name", "n")
 
 
 def top_people_by_title_ids(cast: DataFrame, k: int = 10) -> DataFrame:
+    """The k people cast in the most distinct titles."""
     return top_k(distinct_title_id_counts(cast), count_order(), k).select("rank", "person_id", "n")
 
 

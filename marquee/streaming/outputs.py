@@ -34,12 +34,14 @@ class RunFolders:
 
 
 def materialize(spark: SparkSession, job: str, aggregate: DataFrame, keys: list[str]) -> DataFrame:
+    """Run an aggregate stream to completion and return its current table."""
     run = RunFolders.fresh(spark, job)
     runner.wait(runner.upsert_batches(aggregate, run.out, run.checkpoint))
     return runner.latest_rows(spark, run.out, keys, aggregate)
 
 
 def append_rows(spark: SparkSession, job: str, rows: DataFrame) -> DataFrame:
+    """Run an append-only stream into Parquet and return what it wrote."""
     run = RunFolders.fresh(spark, job)
     runner.wait(runner.append_files(rows, run.out, run.checkpoint))
     return spark.read.parquet(run.out)
@@ -52,6 +54,7 @@ def archive_folder(spark: SparkSession, lines: DataFrame, run: RunFolders) -> No
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The archived raw lines, byte for byte."""
     return spark.read.option("lineSep", "\n").text(folder).select(F.col("value").alias("line"))
 
 
