@@ -134,6 +134,9 @@ def upsert_columns(table: DataFrame, updates: DataFrame, key: str, path: str) ->
     ``path`` must be a new location: the input is never overwritten in place.
     """
     spark = table.sparkSession
+    target = path.rstrip("/") + "/"
+    if any(f.split("://", 1)[-1].startswith(target.split("://", 1)[-1]) for f in table.inputFiles()):
+        raise ValueError(f"{path} holds the table being updated; write the snapshot elsewhere")
     update_cols = [c for c in updates.columns if c != key]
     old = table.select(key, *[F.col(c).alias(f"_old_{c}") for c in table.columns if c != key])
     new = updates.select(key, *[F.col(c).alias(f"_new_{c}") for c in update_cols])

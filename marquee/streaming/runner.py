@@ -100,3 +100,13 @@ def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], like: DataF
     values = [c for c in like.columns if c not in keys]
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_row"))
     return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*like.columns)
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str], like: DataFrame, target: str) -> DataFrame:
+    """Write the current table of an update-mode sink as one Parquet table at ``target``.
+
+    Readers of ``target`` no longer merge every batch folder; the sink keeps
+    appending batches to ``path`` and can be compacted again later.
+    """
+    latest_rows(spark, path, keys, like).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)

@@ -54,3 +54,27 @@ def test_publish_refuses_to_replace_and_writes_one_file(spark):
     assert read_lines(spark, target, header=False).count() == 100
     with pytest.raises(FileExistsError):
         publish_single_file(df, target)
+
+
+def test_upsert_never_overwrites_its_input(spark):
+    from marquee.sources import tables
+
+    base = work_dir(spark, "test_upsert_guard")
+    stored = tables.write_keyed(spark.createDataFrame([("a", 1)], "k STRING, v INT"), f"{base}/t", "k")
+    updates = spark.createDataFrame([("a", 2), ("b", 3)], "k STRING, v INT")
+    with pytest.raises(ValueError):
+        tables.upsert_columns(stored, updates, "k", f"{base}/t")
+    merged = tables.upsert_columns(stored, updates, "k", f"{base}/t2")
+    assert sorted(tuple(r) for r in merged.collect()) == [("a", 2), ("b", 3)]
+
+
+def test_compacted_upserts_equal_the_latest_rows(spark):
+    from marquee.streaming import runner
+
+    base = work_dir(spark, "test_compact")
+    first = spark.createDataFrame([("x", 1), ("y", 1)], "k STRING, n BIGINT")
+    second = spark.createDataFrame([("x", 5)], "k STRING, n BIGINT")
+    first.write.parquet(f"{base}/log/batch=0")
+    second.write.parquet(f"{base}/log/batch=1")
+    table = runner.compact(spark, f"{base}/log", ["k"], first, f"{base}/compact")
+    assert sorted(tuple(r) for r in table.collect()) == [("x", 5), ("y", 1)]
