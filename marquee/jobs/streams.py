@@ -45,7 +45,7 @@ def feed_votes(spark: SparkSession, root: str) -> DataFrame:
 
 
 FEED_VOTES_SQL = f"""
-SELECT p.line_no, f.received_at, p.title_id, p.score
+SELECT p.line_no, timezone('UTC', f.received_at) AS received_at, p.title_id, p.score
 FROM ({PARSED_FEED_LINES_SQL}) p JOIN vote_feed f ON p.line_no = f.line_no
 WHERE p.title_id IS NOT NULL AND p.score IS NOT NULL
 """
@@ -71,7 +71,7 @@ def enriched_votes(spark: SparkSession, root: str) -> DataFrame:
 
 
 ENRICHED_VOTES_SQL = f"""
-SELECT v.vote_id, v.received_at, v.title_id, t.primary_title AS title, v.score
+SELECT v.vote_id, timezone('UTC', v.received_at) AS received_at, v.title_id, t.primary_title AS title, v.score
 FROM ({VALID_VOTES_SQL}) v JOIN titles t ON v.title_id = t.title_id
 """
 

@@ -225,4 +225,7 @@ def distinct_votes(spark: SparkSession, root: str) -> DataFrame:
     return ops.distinct_votes(Catalogue(spark, root).votes)
 
 
-DISTINCT_VOTES_SQL = "SELECT DISTINCT * FROM votes"
+DISTINCT_VOTES_SQL = """
+SELECT DISTINCT vote_id, title_id, score, timezone('UTC', ts) AS ts, timezone('UTC', received_at) AS received_at
+FROM votes
+"""
