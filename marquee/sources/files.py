@@ -6,31 +6,22 @@ stores) and touch only the paths a job names explicitly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import SparkSession
 
+from marquee.session import temporary_conf
+
 _LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-@contextmanager
-def listing_tasks_per_core(spark: SparkSession, per_core: int = 4) -> Iterator[None]:
+def listing_tasks_per_core(spark: SparkSession, per_core: int = 4):
     """List many folders with a few tasks per core instead of one task per folder.
 
     A log with one folder per window has thousands of small folders; Spark's
     parallel file listing would otherwise launch a task for each of them.
     The setting is restored when the block ends.
     """
-    previous = spark.conf.get(_LISTING_PARALLELISM, None)
-    spark.conf.set(_LISTING_PARALLELISM, str(max(1, spark.sparkContext.defaultParallelism * per_core)))
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(_LISTING_PARALLELISM)
-        else:
-            spark.conf.set(_LISTING_PARALLELISM, previous)
+    tasks = max(1, spark.sparkContext.defaultParallelism * per_core)
+    return temporary_conf(spark, _LISTING_PARALLELISM, str(tasks))
 
 
 def _fs_and_path(spark: SparkSession, path: str):

@@ -11,7 +11,9 @@ Two sink shapes cover every vote stream:
   is the newest row per key (``latest_rows``), a partial aggregation.
 
 Progress and aggregation state live in a checkpoint folder per query, so a
-stopped or failed query restarts where it left off.
+stopped or failed query restarts where it left off.  A new query splits its
+state into ``state_partitions`` parts (by default one per core of the
+cluster); a restarted query keeps the split recorded in its checkpoint.
 """
 
 from __future__ import annotations
@@ -22,8 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marquee.session import temporary_conf
 from marquee.sources import files
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 BATCH_COL = "batch"
 
 # Process everything available now, in as many micro-batches as the source
@@ -31,6 +36,12 @@ BATCH_COL = "batch"
 AVAILABLE_NOW = {"availableNow": True}
 
 
+def _start(spark: SparkSession, writer, state_partitions: int | None, path: str | None = None) -> StreamingQuery:
+    parts = state_partitions or spark.sparkContext.defaultParallelism
+    with temporary_conf(spark, SHUFFLE_PARTITIONS, str(parts)):
+        return writer.start(path) if path else writer.start()
+
+
 def wait(query: StreamingQuery) -> StreamingQuery:
     """Block until ``query`` stops; re-raise its failure if it failed."""
     query.awaitTermination()
@@ -49,6 +60,7 @@ def append_files(
     trigger: dict | None = None,
     options: dict | None = None,
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start an append-only stream into the exactly-once file sink."""
     writer = (
@@ -62,7 +74,7 @@ def append_files(
         writer = writer.partitionBy(*partition_by)
     if name:
         writer = writer.queryName(name)
-    return writer.start(path)
+    return _start(stream.sparkSession, writer, state_partitions, path)
 
 
 def upsert_batches(
@@ -71,6 +83,7 @@ def upsert_batches(
     checkpoint: str,
     trigger: dict | None = None,
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start an update-mode aggregate whose changed rows land in ``path/batch=<id>``."""
 
@@ -85,7 +98,7 @@ def upsert_batches(
     )
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    return _start(stream.sparkSession, writer, state_partitions)
 
 
 def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], like: DataFrame) -> DataFrame:
