@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marquee.jobs.votes import PARSED_FEED_LINES_SQL, VALID_VOTES_SQL
 from marquee.sources.catalog import read_table, read_table_stream
 from marquee.sources.tsv import read_vote_log
-from marquee.streaming import outputs, runner, views
+from marquee.streaming import outputs, runner, trends, views
 from marquee.streaming import votes as live
 
 # Window settings of the live vote jobs, in seconds.
@@ -234,3 +234,15 @@ def read_window_counts(spark: SparkSession, run: outputs.RunFolders, like: DataF
     """Current window counts of a job started with ``start_window_counts``."""
     return runner.latest_rows(spark, run.out, ["window_start", "title_id"], like)
 
+
+
+def live_trending(spark: SparkSession, root: str) -> DataFrame:
+    """Last-seen trending from per-title live state (one window, its count and the
+    previous non-empty count per title) instead of the full table of window counts."""
+    counts = trends.live_last_seen_counts(_enriched(spark, root), COUNT_WINDOW)
+    table = outputs.materialize(spark, "live_trend", counts, ["window_start", "title_id"])
+    known = views.known_titles(trends.live_trending(table), read_table(spark, root, "titles"))
+    return known.select("window_start", "window_end", "title_id", "title", "n", "prev")
+
+
+LIVE_TRENDING_SQL = TRENDING_LAST_SEEN_SQL

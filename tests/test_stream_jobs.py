@@ -21,6 +21,7 @@ CASES = {
     "trending_last_seen": (streams.trending_last_seen, streams.TRENDING_LAST_SEEN_SQL),
     "trending_adjacent": (streams.trending_adjacent, streams.TRENDING_ADJACENT_SQL),
     "live_score_counters": (streams.live_score_counters, streams.LIVE_SCORE_COUNTERS_SQL),
+    "live_trending": (streams.live_trending, streams.LIVE_TRENDING_SQL),
 }
 
 

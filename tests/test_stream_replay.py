@@ -58,3 +58,30 @@ def test_adjacent_counts_replay_equals_batch(spark, sf001):
         return live.adjacent_window_counts(live.enrich(df, titles), 360, extra_keys=("title",))
 
     _same(_replay(spark, votes, build, "replay_adjacent"), build(votes))
+
+
+def test_live_last_seen_state_matches_the_batch_view_in_arrival_order(spark, sf001):
+    from marquee.streaming import trends, views
+
+    votes = read_table(spark, sf001, "votes")
+    titles = read_table(spark, sf001, "titles")
+    base = work_dir(spark, "replay_live_trend")
+    # Land the votes in arrival order: file i holds the i-th slice of received_at.
+    span = F.floor((F.unix_seconds("received_at") - 1709251200) / (30 * 86400 / 6))
+    for i in range(6):
+        votes.where(span == i).coalesce(1).write.parquet(f"{base}/staging/{i}")
+        part = files.list_files(spark, f"{base}/staging/{i}", "part-")[0]
+        files.rename(spark, f"{base}/staging/{i}/{part}", f"{base}/landing/votes-{i:02d}.parquet")
+    assert votes.where((span < 0) | (span > 5)).count() == 0
+    run = RunFolders(f"{base}/out", f"{base}/checkpoint")
+    stream = spark.readStream.schema(votes.schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/landing")
+    counts = trends.live_last_seen_counts(live.enrich(stream, titles), 360)
+    runner.wait(runner.upsert_batches(counts, run.out, run.checkpoint))
+    like = trends.live_last_seen_counts(live.enrich(votes, titles), 360)
+    table = runner.latest_rows(spark, run.out, KEYS, like)
+    assert table.where(F.col("late") > 0).count() == 0
+    live_rows = trends.live_trending(table)
+    batch_rows = views.trending_last_seen(live.tumbling_counts(live.enrich(votes, titles), 360)).select(
+        "window_start", "window_end", "title_id", "n", "prev"
+    )
+    _same(live_rows, batch_rows)
