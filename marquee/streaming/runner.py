@@ -36,7 +36,10 @@ BATCH_COL = "batch"
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _start(spark: SparkSession, writer, state_partitions: int | None, path: str | None = None) -> StreamingQuery:
+def start_with_state_partitions(
+    spark: SparkSession, writer, state_partitions: int | None, path: str | None = None
+) -> StreamingQuery:
+    """Start ``writer`` with its state split into ``state_partitions`` parts (default: one per core)."""
     parts = state_partitions or spark.sparkContext.defaultParallelism
     with temporary_conf(spark, SHUFFLE_PARTITIONS, str(parts)):
         return writer.start(path) if path else writer.start()
@@ -74,7 +77,7 @@ def append_files(
         writer = writer.partitionBy(*partition_by)
     if name:
         writer = writer.queryName(name)
-    return _start(stream.sparkSession, writer, state_partitions, path)
+    return start_with_state_partitions(stream.sparkSession, writer, state_partitions, path)
 
 
 def upsert_batches(
@@ -98,7 +101,7 @@ def upsert_batches(
     )
     if name:
         writer = writer.queryName(name)
-    return _start(stream.sparkSession, writer, state_partitions)
+    return start_with_state_partitions(stream.sparkSession, writer, state_partitions)
 
 
 def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], like: DataFrame) -> DataFrame:

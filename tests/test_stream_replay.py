@@ -85,3 +85,32 @@ def test_live_last_seen_state_matches_the_batch_view_in_arrival_order(spark, sf0
         "window_start", "window_end", "title_id", "n", "prev"
     )
     _same(live_rows, batch_rows)
+
+
+def test_live_leaderboard_publishes_each_closed_window_once(spark, sf001):
+    import datetime as dt
+
+    from marquee.streaming import leaderboard, views
+
+    votes = read_table(spark, sf001, "votes")
+    titles = read_table(spark, sf001, "titles")
+    base = work_dir(spark, "replay_leaderboard")
+    span = F.floor((F.unix_seconds("received_at") - 1709251200) / (30 * 86400 / 4))
+    for i in range(4):
+        votes.where(span == i).coalesce(1).write.parquet(f"{base}/staging/{i}")
+        part = files.list_files(spark, f"{base}/staging/{i}", "part-")[0]
+        files.rename(spark, f"{base}/staging/{i}/{part}", f"{base}/landing/votes-{i:02d}.parquet")
+    # A made-up vote far in the future, landed last, moves the watermark past every real window.
+    closing = spark.createDataFrame(
+        [(-1, "none", 5.0, dt.datetime(2030, 1, 1), dt.datetime(2030, 1, 1))], votes.schema
+    )
+    closing.coalesce(1).write.parquet(f"{base}/staging/9")
+    part = files.list_files(spark, f"{base}/staging/9", "part-")[0]
+    files.rename(spark, f"{base}/staging/9/{part}", f"{base}/landing/votes-99.parquet")
+    run = RunFolders(f"{base}/out", f"{base}/checkpoint")
+    stream = spark.readStream.schema(votes.schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/landing")
+    runner.wait(leaderboard.start_live_leaderboard(stream, titles, run, lateness="3 days"))
+    published = leaderboard.read_live_leaderboard(spark, run)
+    means = live.sliding_means(live.valid_votes(votes), 300, 60)
+    expected = views.top_per_window(views.known_titles(means, titles), 3, keep=["title"])
+    _same(published, expected)
