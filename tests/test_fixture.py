@@ -22,6 +22,7 @@ START = dt.datetime(2024, 1, 1)
 
 @pytest.fixture(scope="module")
 def catalogue(spark):
+    # A made-up catalogue and vote stream for the test.
     titles = spark.createDataFrame(
         [
             ("tt1", "movie", "Alpha", "Alpha", 0, 1999, None, 100, "Drama,Comedy"),
