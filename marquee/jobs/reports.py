@@ -28,7 +28,7 @@ from marquee.session import work_dir
 from marquee.sources.catalog import Catalogue, read_table_stream
 from marquee.streaming import runner
 from marquee.streaming.outputs import RunFolders, write_log_stream
-from marquee.streaming.votes import enrich
+from marquee.streaming.votes import known_votes
 
 
 def person_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -117,7 +117,7 @@ def votes_to_ratings(spark: SparkSession, root: str) -> DataFrame:
     c = Catalogue(spark, root)
     base = work_dir(spark, "votes_to_ratings")
     log = RunFolders(f"{base}/log", f"{base}/log_checkpoint")
-    write_log_stream(enrich(read_table_stream(spark, root, "votes"), c.titles), log)
+    write_log_stream(known_votes(read_table_stream(spark, root, "votes"), c.titles), log)
     target = f"{base}/published/ratings.tsv"
     refresh_and_publish(spark, c.ratings, log.out, target)
     return read_published_ratings(spark, target)

@@ -34,6 +34,10 @@ def _enriched(spark: SparkSession, root: str) -> DataFrame:
     return live.enrich(_votes(spark, root), read_table(spark, root, "titles"))
 
 
+def _known(spark: SparkSession, root: str) -> DataFrame:
+    return live.known_votes(_votes(spark, root), read_table(spark, root, "titles"))
+
+
 # --------------------------------------------------------------------------
 # Feed ingestion
 
@@ -79,7 +83,7 @@ FROM ({VALID_VOTES_SQL}) v JOIN titles t ON v.title_id = t.title_id
 def vote_log_stream(spark: SparkSession, root: str) -> DataFrame:
     """Log known votes per 5-minute window and read the log back."""
     run = outputs.RunFolders.fresh(spark, "vote_log")
-    outputs.write_log_stream(_enriched(spark, root), run)
+    outputs.write_log_stream(_known(spark, root), run)
     return read_vote_log(spark, run.out).select("window_label", "title_id", "score", "minute")
 
 
@@ -239,7 +243,7 @@ def read_window_counts(spark: SparkSession, run: outputs.RunFolders, like: DataF
 def live_trending(spark: SparkSession, root: str) -> DataFrame:
     """Last-seen trending from per-title live state (one window, its count and the
     previous non-empty count per title) instead of the full table of window counts."""
-    counts = trends.live_last_seen_counts(_enriched(spark, root), COUNT_WINDOW)
+    counts = trends.live_last_seen_counts(_known(spark, root), COUNT_WINDOW)
     table = outputs.materialize(spark, "live_trend", counts, ["window_start", "title_id"])
     known = views.known_titles(trends.live_trending(table), read_table(spark, root, "titles"))
     return known.select("window_start", "window_end", "title_id", "title", "n", "prev")

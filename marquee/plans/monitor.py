@@ -49,7 +49,7 @@ def start_vote_monitor(
     panes = live.pane_totals(valid, mean_slide, lateness)
     counts = live.tumbling_counts(valid, count_window, lateness)
     return [
-        start_log_stream(live.enrich(votes, titles), folders.log, log_window, trigger),
+        start_log_stream(live.known_votes(votes, titles), folders.log, log_window, trigger),
         runner.upsert_batches(panes, folders.panes.out, folders.panes.checkpoint, trigger),
         runner.upsert_batches(counts, folders.counts.out, folders.counts.checkpoint, trigger),
     ]

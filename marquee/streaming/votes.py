@@ -59,6 +59,15 @@ def enrich(votes: DataFrame, titles: DataFrame) -> DataFrame:
     )
 
 
+def known_votes(votes: DataFrame, titles: DataFrame) -> DataFrame:
+    """Valid votes for catalogued titles, as a semi join on the title ids only.
+
+    Jobs that only need to know that a title exists (the vote log, the live
+    trend) join against the ids alone, a much smaller side than the names.
+    """
+    return valid_votes(votes).join(titles.select("title_id"), "title_id", "left_semi")
+
+
 def log_rows(votes: DataFrame, length_seconds: int = 300) -> DataFrame:
     """Vote log rows: the window label (window end, to the minute) and the minute of arrival."""
     window = F.window(TIME_COL, seconds(length_seconds))
