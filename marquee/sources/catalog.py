@@ -6,10 +6,10 @@ Reads are lazy: Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.sources import files
+
 CATALOGUE_TABLES = (
     "titles",
     "people",
@@ -30,14 +30,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def stream_path(root: str, name: str) -> str:
+def stream_path(spark: SparkSession, root: str, name: str) -> str:
     """Path that the file stream source accepts for a table.
 
     A table stored as a single Parquet file is addressed through a glob that
     matches only itself, since the stream source requires a folder or a glob.
     """
     path = table_path(root, name)
-    if os.path.isdir(path) or "://" in path:
+    if files.is_folder(spark, path):
         return path
     return path[:-1] + "[" + path[-1] + "]"
 
@@ -58,7 +58,7 @@ def read_table_stream(
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(stream_path(root, name))
+    return reader.parquet(stream_path(spark, root, name))
 
 
 class Catalogue:

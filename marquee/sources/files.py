@@ -36,6 +36,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def list_files(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """Names of the plain files directly inside ``folder`` starting with ``prefix``."""
     fs, hpath = _fs_and_path(spark, folder)

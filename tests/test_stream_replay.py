@@ -114,3 +114,18 @@ def test_live_leaderboard_publishes_each_closed_window_once(spark, sf001):
     means = live.sliding_means(live.valid_votes(votes), 300, 60)
     expected = views.top_per_window(views.known_titles(means, titles), 3, keep=["title"])
     _same(published, expected)
+
+
+def test_tables_stored_as_folders_stream_too(spark, sf001):
+    from marquee.sources.catalog import read_table_stream
+
+    root = work_dir(spark, "folder_tables")
+    votes = read_table(spark, sf001, "votes")
+    votes.repartition(4).write.parquet(f"{root}/votes.parquet")
+    stream = read_table_stream(spark, root, "votes", files_per_trigger=1)
+    run = RunFolders(f"{root}/out", f"{root}/checkpoint")
+    counts = live.tumbling_counts(live.valid_votes(stream), 360)
+    query = runner.upsert_batches(counts, run.out, run.checkpoint)
+    runner.wait(query)
+    assert len(query.recentProgress) >= 4
+    _same(runner.latest_rows(spark, run.out, KEYS, counts), live.tumbling_counts(live.valid_votes(votes), 360))
