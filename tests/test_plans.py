@@ -59,3 +59,15 @@ def test_distinct_counts_aggregate_in_two_phases(spark, sf001):
 def test_vote_counters_use_no_join(spark, sf001):
     plan = plan_text(votes.vote_counts_wide(spark, sf001))
     assert "Join" not in plan
+
+
+def test_stream_plans_semi_join_ids_and_panes_do_not_expand(spark, sf001):
+    from marquee.sources.catalog import read_table, read_table_stream
+    from marquee.streaming import votes as live
+
+    stream = read_table_stream(spark, sf001, "votes")
+    titles = read_table(spark, sf001, "titles")
+    known = plan_text(live.known_votes(stream, titles))
+    assert "LeftSemi" in known and "primary_title" not in known
+    assert "Expand" in plan_text(live.sliding_means(stream, 300, 60))
+    assert "Expand" not in plan_text(live.pane_totals(stream, 60))
