@@ -152,7 +152,9 @@ def write_vote_log(
     Rows are range-partitioned on (window_label, salt): each task writes a run
     of consecutive windows, so folders are written in parallel and each holds
     few files, and a window with a burst of votes is split over up to
-    ``spread`` tasks.
+    ``spread`` tasks.  Appending the same rows twice logs them twice; jobs
+    that may be retried log through ``streaming.outputs.write_log_stream``,
+    whose commit log makes a retried batch a no-op.
     """
     spark = log_rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
