@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import columns, mixing
+from marquee.llm import columns, mixing, quality_rules
 from marquee.sources.catalog import read_table
 
 MIX_WEIGHTS = [5.0, 2.0, 1.0]
@@ -25,3 +25,8 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
         F.col("mix_target").alias("target"),
         (F.col("size") * F.col("mix_copies")).alias("taken"),
     )
+
+
+def judged_by_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Word statistics of each document and whether the quality rules keep it."""
+    return quality_rules.judge_documents(read_table(spark, root, "documents"))
