@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import columns, mixing, quality_rules
+from marquee.llm import columns, language, mixing, quality_rules
 from marquee.sources.catalog import read_table
 
 MIX_WEIGHTS = [5.0, 2.0, 1.0]
@@ -30,3 +30,17 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
 def judged_by_rules(spark: SparkSession, root: str) -> DataFrame:
     """Word statistics of each document and whether the quality rules keep it."""
     return quality_rules.judge_documents(read_table(spark, root, "documents"))
+
+
+def identified_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, learned from two thirds of the labelled ones."""
+    docs = read_table(spark, root, "documents")
+    model = language.fit(language.training_rows(docs))
+    found = docs.select("doc_id", language.identified(F.col("text"), model).alias("found"))
+    return found.select(
+        "doc_id",
+        columns.held_out(F.col("doc_id"), 3, 1).alias("held_out"),
+        F.col("found.language").alias("lang_pred"),
+        F.col("found.similarity").alias("score"),
+        F.col("found.rejected").alias("rejected"),
+    )
