@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import columns, language, mixing, quality_rules
+from marquee.llm import personal_data as personal
 from marquee.sources.catalog import read_table
 
 MIX_WEIGHTS = [5.0, 2.0, 1.0]
@@ -44,3 +45,27 @@ def identified_languages(spark: SparkSession, root: str) -> DataFrame:
         F.col("found.similarity").alias("score"),
         F.col("found.rejected").alias("rejected"),
     )
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in each document: counts of the strict kinds, their digest, and all spans."""
+    docs = read_table(spark, root, "documents")
+    model = personal.fit(docs)
+    spans = docs.select("doc_id", personal.personal_spans(F.col("text"), model).alias("spans"))
+    strict = F.filter("spans", lambda span: span["strict"])
+    kinds = F.transform(strict, lambda span: span["kind"])
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+        for kind in personal.STRICT_KINDS
+    ]
+    return spans.select(
+        "doc_id",
+        *counts,
+        F.sha2(_written(strict), 256).alias("base_sha256"),
+        _written(F.col("spans")).alias("spans"),
+    )
+
+
+def _written(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
