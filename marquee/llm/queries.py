@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import columns, language, mixing, quality_rules
+from marquee.llm import columns, jaccard_join, language, mixing, quality_rules
 from marquee.llm import personal_data as personal
 from marquee.sources.catalog import read_table
 
@@ -69,3 +69,9 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 def _written(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents linked by similar word shingles, with the smallest id of each linked group."""
+    found = jaccard_join.similar_documents(read_table(spark, root, "documents"))
+    return found.withColumnRenamed("component", "component_id")
