@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import columns, jaccard_join, language, mixing, quality_rules
+from marquee.llm import columns, decontamination, jaccard_join, language, mixing, quality_rules
 from marquee.llm import personal_data as personal
 from marquee.sources.catalog import read_table
 
@@ -75,3 +75,10 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents linked by similar word shingles, with the smallest id of each linked group."""
     found = jaccard_join.similar_documents(read_table(spark, root, "documents"))
     return found.withColumnRenamed("component", "component_id")
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every benchmark item that a document contains, exactly or with a few edits."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = decontamination.with_matches(docs, read_table(spark, root, "benchmark"))
+    return found.select("doc_id", F.inline("matches"))
