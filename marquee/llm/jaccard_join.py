@@ -314,3 +314,23 @@ def similar_documents(
         .union(all_members.where("node is null").select("key", "size", "key"))
         .select(F.col("key").alias(key), F.col("size").alias("n_shingles"), "component")
     )
+
+
+def one_per_group(docs: DataFrame, *, key: str = "doc_id", text: str = "text", **options: int) -> DataFrame:
+    """The documents without near copies: of each linked group, the one with the smallest key stays.
+
+    Rows that repeat a key are told apart by their texts, and of rows that
+    repeat both, one stays.  Columns are those of ``docs``.
+    """
+    marked = docs.withColumn("_document", F.struct(F.col(key), F.xxhash64(text)))
+    found = similar_documents(marked, key="_document", text=text, **options)
+    stays = F.col("_document") == F.col("component")
+    special = found.groupBy("_document").agg(F.count(F.lit(1)).alias("rows"), F.first(stays).alias("stays"))
+    special = special.where("not stays or rows > 1").select(F.col("_document").alias("_special"), "stays").checkpoint()
+    same = F.col("_document") == F.col("_special")
+    kept = marked.join(_maybe_broadcast(special, special.count()), same, "left_anti")
+    repeated = special.where("stays").select("_special")
+    if n := repeated.count():
+        again = marked.join(_maybe_broadcast(repeated, n), same, "left_semi").dropDuplicates(["_document"])
+        kept = kept.union(again)
+    return kept.drop("_document")
