@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.columns import maybe_broadcast
 from marquee.llm.components import connected_components
 from marquee.llm.shingles import mixed, shingle_sets
 from marquee.session import shared_root
@@ -40,7 +41,6 @@ PARTNERS = 4
 _COUNTERS = 1 << 17
 _MAX_SHARED = 8
 _HOT = 100_000
-_BROADCAST_ROWS = 1_000_000
 
 
 def _least_overlap(size: int, percent: int) -> int:
@@ -149,18 +149,13 @@ def _shared_prefixes(prefixes: DataFrame) -> DataFrame:
     )
 
 
-def _maybe_broadcast(rows: DataFrame, count: int) -> DataFrame:
-    """A broadcast hint for a table of ids that was counted and is small; Spark joins larger ones by shuffling."""
-    return F.broadcast(rows) if count <= _BROADCAST_ROWS else rows
-
-
 def _verified(docs: DataFrame, members: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` of nodes whose sets are similar enough, by their full sets."""
     pairs = pairs.select("a", "b").distinct().checkpoint()
     sides = pairs.select(F.col("a").alias("node"), "a", "b").union(pairs.select("b", "a", "b"))
     keys = members.join(sides.select("node").distinct(), "node").groupBy("node").agg(F.min("key").alias("key"))
     keys = keys.select(F.col("key").alias("wanted")).distinct().checkpoint()
-    texts = docs.join(_maybe_broadcast(keys, keys.count()), docs["key"].eqNullSafe(keys["wanted"]), "left_semi")
+    texts = docs.join(maybe_broadcast(keys, keys.count()), docs["key"].eqNullSafe(keys["wanted"]), "left_semi")
 
     def sets(batches):
         for batch in batches:
@@ -328,9 +323,9 @@ def one_per_group(docs: DataFrame, *, key: str = "doc_id", text: str = "text", *
     special = found.groupBy("_document").agg(F.count(F.lit(1)).alias("rows"), F.first(stays).alias("stays"))
     special = special.where("not stays or rows > 1").select(F.col("_document").alias("_special"), "stays").checkpoint()
     same = F.col("_document") == F.col("_special")
-    kept = marked.join(_maybe_broadcast(special, special.count()), same, "left_anti")
+    kept = marked.join(maybe_broadcast(special, special.count()), same, "left_anti")
     repeated = special.where("stays").select("_special")
     if n := repeated.count():
-        again = marked.join(_maybe_broadcast(repeated, n), same, "left_semi").dropDuplicates(["_document"])
+        again = marked.join(maybe_broadcast(repeated, n), same, "left_semi").dropDuplicates(["_document"])
         kept = kept.union(again)
     return kept.drop("_document")

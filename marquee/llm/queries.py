@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import columns, decontamination, jaccard_join, language, mixing, quality_rules
+from marquee.llm import columns, decontamination, jaccard_join, language, mixing, quality_rules, toxicity
 from marquee.llm import personal_data as personal
+from marquee.llm.columns import maybe_broadcast
 from marquee.sources.catalog import read_table
 
 MIX_WEIGHTS = [5.0, 2.0, 1.0]
@@ -82,3 +83,29 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     found = decontamination.with_matches(docs, read_table(spark, root, "benchmark"))
     return found.select("doc_id", F.inline("matches"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity of each document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    labelled = _labelled(spark, root, "toxic", folds=5, fold=0)
+    scored = toxicity.with_toxicity(docs, toxicity.fit(labelled), name="score")
+    return _predictions(scored, folds=5, fold=0, threshold=0.5)
+
+
+def _labelled(spark: SparkSession, root: str, label: str, folds: int, fold: int) -> DataFrame:
+    """The labelled documents outside the evaluation fold: ``doc_id``, ``text`` and the label."""
+    outside = ~columns.held_out(F.col("doc_id"), folds, fold)
+    docs = read_table(spark, root, "documents").select("doc_id", "text").where(outside)
+    labels = read_table(spark, root, "labels").select("doc_id", label).where(outside).dropna().distinct()
+    # The few bytes of each label find their documents without moving the texts, if they are few enough.
+    return docs.join(maybe_broadcast(labels, labels.count()), "doc_id")
+
+
+def _predictions(scored: DataFrame, folds: int, fold: int, threshold: float) -> DataFrame:
+    return scored.select(
+        "doc_id",
+        columns.held_out(F.col("doc_id"), folds, fold).alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+    )
