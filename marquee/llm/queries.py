@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import columns, decontamination, jaccard_join, language, mixing, quality_rules, toxicity
+from marquee.llm import columns, decontamination, jaccard_join, language, mixing, quality, quality_rules, toxicity
 from marquee.llm import personal_data as personal
 from marquee.llm.columns import maybe_broadcast
 from marquee.sources.catalog import read_table
@@ -93,6 +93,14 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return _predictions(scored, folds=5, fold=0, threshold=0.5)
 
 
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of each document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    labelled = _labelled(spark, root, "quality", folds=4, fold=2)
+    scored = quality.with_quality(docs, quality.fit(labelled), name="score")
+    return _predictions(scored, folds=4, fold=2, threshold=0.7)
+
+
 def _labelled(spark: SparkSession, root: str, label: str, folds: int, fold: int) -> DataFrame:
     """The labelled documents outside the evaluation fold: ``doc_id``, ``text`` and the label."""
     outside = ~columns.held_out(F.col("doc_id"), folds, fold)
