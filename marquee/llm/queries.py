@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import columns, decontamination, jaccard_join, language, mixing, quality, quality_rules, toxicity
+from marquee.llm import columns, decontamination, jaccard_join, language, mixing, passages, quality, quality_rules, toxicity
 from marquee.llm import personal_data as personal
 from marquee.llm.columns import maybe_broadcast
 from marquee.sources.catalog import read_table
@@ -117,3 +117,8 @@ def _predictions(scored: DataFrame, folds: int, fold: int, threshold: float) ->
         "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"),
     )
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages that recur across documents, and which documents should drop them."""
+    return passages.repeated_passages(read_table(spark, root, "documents"))
