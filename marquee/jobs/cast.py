@@ -64,6 +64,12 @@ def _credit_info(spark: SparkSession, root: str) -> DataFrame:
     return ops.credit_info(cast, c.titles, c.ratings)
 
 
+def _credited_films(spark: SparkSession, root: str) -> DataFrame:
+    """The filmography for jobs that need no ratings."""
+    c, cast = _catalogue(spark, root)
+    return ops.filmography(cast, c.people, c.titles)
+
+
 def _filmography(spark: SparkSession, root: str) -> DataFrame:
     c, cast = _catalogue(spark, root)
     return ops.filmography(cast, c.people, c.titles, c.ratings)
@@ -147,7 +153,7 @@ CREDIT_COUNTS_SQL = f"SELECT person_id, count(*)::BIGINT AS n FROM ({CAST_SQL})
 
 def filmography_counts(spark: SparkSession, root: str) -> DataFrame:
     """Filmography credits per person (credits that survive the joins)."""
-    return ops.filmography_counts(_filmography(spark, root))
+    return ops.filmography_counts(_credited_films(spark, root))
 
 
 FILMOGRAPHY_COUNTS_SQL = f"SELECT person_id, count(*)::BIGINT AS n FROM ({FILMOGRAPHY_SQL}) GROUP BY person_id"
@@ -242,7 +248,7 @@ FROM ({TOP_TITLES_PER_PERSON_SQL}) GROUP BY person_id
 
 def collaborators(spark: SparkSession, root: str) -> DataFrame:
     """Each known person's sorted list of (co-star, shared title) entries."""
-    return ops.collaborators(_filmography(spark, root))
+    return ops.collaborators(_credited_films(spark, root))
 
 
 COLLABORATORS_SQL = f"""
@@ -272,7 +278,7 @@ FROM ({COSTAR_PAIRS_SQL})
 
 def people_by_film_count(spark: SparkSession, root: str) -> DataFrame:
     """All known cast members ranked by filmography credits."""
-    return ops.people_by_film_count(_filmography(spark, root))
+    return ops.people_by_film_count(_credited_films(spark, root))
 
 
 PEOPLE_BY_FILM_COUNT_SQL = f"""
@@ -283,7 +289,7 @@ FROM (SELECT person_id, name, count(*)::BIGINT AS n FROM ({FILMOGRAPHY_SQL}) GRO
 
 def top_people_by_credits(spark: SparkSession, root: str) -> DataFrame:
     """The ten known cast members with the most filmography credits."""
-    return ops.top_people_by_credits(_filmography(spark, root), 10)
+    return ops.top_people_by_credits(_credited_films(spark, root), 10)
 
 
 TOP_PEOPLE_BY_CREDITS_SQL = f"SELECT * FROM ({PEOPLE_BY_FILM_COUNT_SQL}) WHERE rank <= 10"

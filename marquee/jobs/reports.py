@@ -19,7 +19,12 @@ from marquee.jobs.cast import (
     _pairs_sql,
     _top_sql,
 )
-from marquee.jobs.streams import ENRICHED_VOTES_SQL, TOP_TITLES_PER_WINDOW_SQL, TRENDING_LAST_SEEN_SQL
+from marquee.jobs.streams import (
+    ENRICHED_VOTES_SQL,
+    TOP_TITLES_PER_WINDOW_SQL,
+    TRENDING_LAST_SEEN_SQL,
+    VOTE_LOG_STREAM_SQL,
+)
 from marquee.jobs.votes import _refresh_sql
 from marquee.operators.cast import cast_credits, filmography
 from marquee.plans import monitor, profiles, report
@@ -127,44 +132,33 @@ VOTES_TO_RATINGS_SQL = _refresh_sql(rounded=True, log_sql=f"SELECT title_id, sco
 
 
 def stream_vote_monitor(spark: SparkSession, root: str) -> DataFrame:
-    """Run the vote monitor over the votes table and summarize each of its outputs."""
+    """Run the vote monitor over the votes table and return the rows of its three outputs.
+
+    ``value`` is a logged score, a window's mean score, or a trending title's count.
+    """
     c = Catalogue(spark, root)
     folders = monitor.MonitorFolders.under(work_dir(spark, "vote_monitor"))
     votes = read_table_stream(spark, root, "votes")
-    for query in monitor.start_vote_monitor(votes, c.titles, folders):
-        runner.wait(query)
+    runner.wait_all(monitor.start_vote_monitor(votes, c.titles, folders))
     log, top, trending = monitor.read_vote_monitor(spark, votes, c.titles, folders)
 
-    def summary(name: str, df: DataFrame, window_col: str) -> DataFrame:
-        return df.agg(
-            F.lit(name).alias("output"),
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(window_col).alias("windows"),
-            F.count_distinct("title_id").alias("titles"),
-        )
+    def rows(output: str, df: DataFrame, value: str, **known: str) -> DataFrame:
+        kinds = {"window_label": "string", "window_start": "timestamp", "rank": "int"}
+        where = [(F.col(known[c]) if c in known else F.lit(None)).cast(kind).alias(c) for c, kind in kinds.items()]
+        return df.select(F.lit(output).alias("output"), *where, "title_id", F.col(value).cast("double").alias("value"))
 
     return (
-        summary("vote_log", log, "window_label")
-        .unionByName(summary("top_titles", top, "window_start"))
-        .unionByName(summary("trending", trending, "window_start"))
+        rows("vote_log", log, "score", window_label="window_label")
+        .union(rows("top_titles", top, "mean_score", window_start="window_start", rank="rank"))
+        .union(rows("trending", trending, "n", window_start="window_start"))
     )
 
 
-def _summary_sql(name: str, rows_sql: str, window_col: str) -> str:
-    return f"""
-    SELECT '{name}' AS output, count(*)::BIGINT AS rows, count(DISTINCT {window_col})::BIGINT AS windows,
-           count(DISTINCT title_id)::BIGINT AS titles FROM ({rows_sql})
-    """
-
-
-STREAM_VOTE_MONITOR_SQL = " UNION ALL ".join(
-    [
-        _summary_sql(
-            "vote_log",
-            f"SELECT title_id, epoch_us(received_at) // 300000000 AS w FROM ({ENRICHED_VOTES_SQL})",
-            "w",
-        ),
-        _summary_sql("top_titles", TOP_TITLES_PER_WINDOW_SQL, "window_start"),
-        _summary_sql("trending", TRENDING_LAST_SEEN_SQL, "window_start"),
-    ]
-)
+STREAM_VOTE_MONITOR_SQL = f"""
+SELECT 'vote_log' AS output, window_label, NULL::TIMESTAMP AS window_start, NULL::INTEGER AS rank,
+       title_id, CAST(score AS DOUBLE) AS value FROM ({VOTE_LOG_STREAM_SQL})
+UNION ALL
+SELECT 'top_titles', NULL, window_start, rank, title_id, CAST(mean_score AS DOUBLE) FROM ({TOP_TITLES_PER_WINDOW_SQL})
+UNION ALL
+SELECT 'trending', NULL, window_start, NULL, title_id, CAST(n AS DOUBLE) FROM ({TRENDING_LAST_SEEN_SQL})
+"""

@@ -129,15 +129,15 @@ def distinct_title_id_counts(cast: DataFrame) -> DataFrame:
     return cast.groupBy("person_id").agg(F.count_distinct("title_id").alias("n"))
 
 
-def approx_distinct_title_id_counts(cast: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct title ids per person.
+def approx_distinct_title_id_counts(cast: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimate of the distinct title ids per person, from one mergeable sketch each.
 
-    One mergeable sketch per person and task; no per-title state crosses the
-    shuffle.  ``rsd`` is the relative standard deviation of the estimate.
+    No per-title state crosses the shuffle.  A sketch grows with what it has
+    seen, up to 2**``lg_k`` slots, and is all but exact for small counts; for
+    large ones the standard error is about 0.8 / sqrt(2**``lg_k``), under 1 %.
     """
-    return cast.groupBy("person_id").agg(
-        F.approx_count_distinct("title_id", rsd=rsd).cast("bigint").alias("n")
-    )
+    sketch = F.hll_sketch_agg("title_id", F.lit(lg_k))
+    return cast.groupBy("person_id").agg(F.hll_sketch_estimate(sketch).alias("n"))
 
 
 def distinct_title_name_counts(cast: DataFrame, people: DataFrame, titles: DataFrame) -> DataFrame:

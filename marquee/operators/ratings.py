@@ -44,9 +44,17 @@ def join_votes_to_ratings(vote_log: DataFrame, ratings: DataFrame) -> DataFrame:
     return joined.select("title_id", "rating", "num_votes", "score_sum", "vote_count")
 
 
-def _tenth_totals(vote_log: DataFrame) -> DataFrame:
+# Ratings and scores are summed as whole ten-thousandths.
+_UNITS = 10_000
+
+
+def _units(value: Column) -> Column:
+    return F.round(value * _UNITS).cast("bigint")
+
+
+def _exact_totals(vote_log: DataFrame) -> DataFrame:
     return vote_log.groupBy("title_id").agg(
-        F.sum(tenths(F.col("score"))).alias("_s10"), F.count(F.lit(1)).alias("_c")
+        F.sum(_units(F.col("score"))).alias("_sum"), F.count(F.lit(1)).alias("_c")
     )
 
 
@@ -57,15 +65,15 @@ def refresh_ratings(ratings: DataFrame, vote_log: DataFrame, rounded: bool = Tru
     output would count the same votes twice.  Titles without logged votes
     pass through unchanged; log titles without a rating are ignored.
     """
-    totals = _tenth_totals(vote_log)
+    totals = _exact_totals(vote_log)
     joined = ratings.select("title_id", "rating", "num_votes").join(totals, "title_id", "left")
     n, c = F.col("num_votes"), F.col("_c")
-    numerator = tenths(F.col("rating")) * n + F.col("_s10")
+    total = _units(F.col("rating")) * n + F.col("_sum")
     denominator = n + c
     if rounded:
-        new_rating = round_half_up_ratio(numerator, denominator) / 10
+        new_rating = round_half_up_ratio(total, denominator * (_UNITS // 10)) / 10
     else:
-        new_rating = F.try_divide(numerator, denominator) / 10
+        new_rating = F.try_divide(total, denominator) / _UNITS
     voted = c.isNotNull() & (c > 0)
     return joined.select(
         "title_id",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,8 +62,8 @@ def genre_ratings(titles: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def filter_rating_above(ratings: DataFrame, threshold: float = 9.0) -> DataFrame:
-    """Ratings strictly above ``threshold`` (compared as decimals)."""
-    return ratings.where(F.col("rating") > F.lit(threshold).cast(RATING_TYPE))
+    """Ratings strictly above ``threshold``, taken exactly as it is written."""
+    return ratings.where(F.col("rating") > F.lit(Decimal(str(threshold))))
 
 
 def title_rating(titles: DataFrame, ratings: DataFrame) -> DataFrame:

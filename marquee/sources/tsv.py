@@ -2,11 +2,10 @@
 
 The dumps use one tab between fields, ``\\N`` for a missing value and no
 quoting at all: a title may open with a double quote, and leading or
-trailing spaces and empty strings are data.  Spark's CSV parser cannot keep
-an empty field apart from a missing one, so the readers here let the CSV
-source do only the line work (splitting files, skipping each file's header
-line, decompressing) and split the fields with ``split``; every value stays
-byte for byte.  Numbers are read with ``try_cast`` so an unreadable value
+trailing spaces and empty strings are data.  Spark's CSV source drops rows of
+blank fields and cannot keep an empty field apart from a missing one, so the
+readers here take whole lines from the text source and split the fields with
+``split``; every value stays byte for byte.  Numbers are read with ``try_cast`` so an unreadable value
 becomes null instead of failing the job.
 """
 
@@ -14,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,27 +23,36 @@ from marquee.sources import files
 
 NULL_MARKER = "\\N"
 FIELD_SEP = "\t"
-# A character that never occurs in the dumps, so the CSV source yields whole lines.
-_WHOLE_LINE_SEP = "\u0001"
+
+
+def _without_headers(lines: DataFrame) -> DataFrame:
+    """Drop the first line of every file; an equal line further down stays.
+
+    A task reads its pieces of files one after the other, so the first line of
+    a file is the one where a piece begins that starts at byte 0.
+    """
+
+    def keep(batches):
+        last = None
+        for batch in batches:
+            pieces = list(zip(batch.column("file").to_pylist(), batch.column("start").to_pylist(), strict=True))
+            before = [last, *pieces[:-1]]
+            wanted = [piece == previous or piece[1] > 0 for piece, previous in zip(pieces, before, strict=True)]
+            last = pieces[-1] if pieces else last
+            yield batch.select(["_line"]).filter(pa.array(wanted, pa.bool_()))
+
+    placed = lines.select("_line", "_metadata.file_path", "_metadata.file_block_start")
+    return placed.toDF("_line", "file", "start").mapInArrow(keep, "_line string")
 
 
 def read_lines(spark: SparkSession, path: str | Sequence[str], header: bool = True, **options) -> DataFrame:
     """Whole lines of text files, each file's first line skipped when ``header``.
 
     Lines are split on '\\n' only, so a carriage return stays part of its line.
-    Blank lines are skipped.
+    Lines without any character are skipped; a line of blanks or tabs is a row.
     """
-    reader = spark.read.options(
-        sep=_WHOLE_LINE_SEP,
-        header=str(header).lower(),
-        quote="",
-        lineSep="\n",
-        ignoreLeadingWhiteSpace="false",
-        ignoreTrailingWhiteSpace="false",
-        mode="PERMISSIVE",
-        **options,
-    )
-    return reader.schema("_line STRING").csv(path).where(F.col("_line").isNotNull())
+    lines = spark.read.options(lineSep="\n", **options).text(path).withColumnRenamed("value", "_line")
+    return (_without_headers(lines) if header else lines).where(F.col("_line") != "")
 
 
 def field(parts: Column, i: int) -> Column:
@@ -79,11 +88,11 @@ def read_tsv_gzip(
 ) -> DataFrame:
     """Typed rows of a gzip-compressed dump, spread over many partitions.
 
-    A gzip file cannot be split, so one task decompresses it; the rows are
-    then distributed round-robin so that later stages run in parallel.
+    A gzip file cannot be split, so one task decompresses it; the
+    lines are then distributed round-robin and parsed in parallel.
     """
     n = partitions or spark.sparkContext.defaultParallelism
-    return read_tsv(spark, path, schema, header).repartition(n)
+    return typed_fields(read_lines(spark, path, header).repartition(n), schema)
 
 
 def tsv_line(df: DataFrame) -> Column:
@@ -173,11 +182,8 @@ def read_vote_log(spark: SparkSession, root: str) -> DataFrame:
     """
     with files.listing_tasks_per_core(spark):
         if files.exists(spark, f"{root}/_spark_metadata"):
-            lines = spark.read.options(
-                sep=_WHOLE_LINE_SEP, header="false", quote="", lineSep="\n",
-                ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
-            ).schema("_line STRING, window_label STRING").csv(root)
-            lines = lines.where(F.col("_line").isNotNull())
+            lines = spark.read.option("lineSep", "\n").schema("value STRING, window_label STRING").text(root)
+            lines = lines.withColumnRenamed("value", "_line").where(F.col("_line") != "")
         else:
             lines = read_lines(spark, root, header=False, recursiveFileLookup="true")
             folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)

@@ -54,6 +54,21 @@ def wait(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def wait_all(queries: list[StreamingQuery]) -> None:
+    """Block until all queries stop; when one fails, stop the others and raise its failure."""
+    try:
+        while any(query.isActive for query in queries):
+            for query in queries:
+                if query.exception() is not None:
+                    wait(query)
+                query.awaitTermination(1)
+        for query in queries:
+            wait(query)
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def append_files(
     stream: DataFrame,
     path: str,

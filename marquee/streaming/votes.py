@@ -134,27 +134,24 @@ def adjacent_window_counts(
 ) -> DataFrame:
     """Each title's count in a window and in the window just before it, in one aggregate.
 
-    Every vote counts as "current" in its own tumbling window and as
-    "previous" in the next one, so one aggregate over (window, title) yields
-    (n, prev) with no state beyond the aggregate itself; an idle window simply
-    has no rows.  Rows are kept where the title has votes in the window.
+    A vote falls into two windows of double length that slide by one length: in
+    the second half of one it is "current", in the first half of the other it is
+    "previous".  One aggregate over (window, title) so yields (n, prev) with no
+    other state, and an idle window simply has no rows.  The watermark follows
+    the arrival time itself, so a vote counts while it is at most ``lateness``
+    behind.  Rows are kept where the title has votes in the window.
     """
-    length = length_seconds * 1_000_000
-    bucket = F.floor(F.unix_micros(F.col(TIME_COL)) / F.lit(length)).cast("bigint")
-    own = F.struct(bucket.alias("b"), F.lit(True).alias("current"))
-    following = F.struct((bucket + 1).alias("b"), F.lit(False).alias("current"))
-    rows = votes.select("title_id", *extra_keys, F.explode(F.array(own, following)).alias("_w"))
-    rows = rows.select(
-        F.timestamp_micros(F.col("_w.b") * length).alias("window_start"),
-        "title_id",
-        *extra_keys,
-        F.col("_w.current").alias("_current"),
-    )
+    length = f"{length_seconds} seconds"
     if lateness:
-        rows = rows.withWatermark("window_start", lateness)
-    counts = rows.groupBy("window_start", "title_id", *extra_keys).agg(
-        F.count_if("_current").alias("n"), F.count_if(~F.col("_current")).alias("prev")
+        votes = votes.withWatermark(TIME_COL, lateness)
+    both = F.window(TIME_COL, f"{2 * length_seconds} seconds", length)
+    middle = F.col("_w.start") + F.expr(f"INTERVAL {length_seconds} SECONDS")
+    rows = votes.select("title_id", *extra_keys, TIME_COL, both.alias("_w"))
+    current = F.col(TIME_COL) >= middle
+    counts = rows.groupBy("_w", "title_id", *extra_keys).agg(
+        F.count_if(current).alias("n"), F.count_if(~current).alias("prev")
     )
+    counts = counts.withColumn("window_start", middle)
     return counts.where(F.col("n") >= 1).select(
         "window_start",
         (F.col("window_start") + F.expr(f"INTERVAL {length_seconds} SECONDS")).alias("window_end"),
