@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm import columns
+from marquee.llm.columns import maybe_broadcast
 
 DIMENSION_BITS = 13
 DIMENSIONS = 1 << DIMENSION_BITS
@@ -155,9 +156,9 @@ def fit(
     known = labelled.select(F.col(text).alias("text"), F.col(language).alias("language")).dropna()
     frequencies, n = _document_frequencies(known.select("text"))
     idf = np.log((1 + n) / (1 + frequencies)).astype(np.float32) + np.float32(0.05)
-    # One row per language: small enough to join by broadcast.
     rates = known.groupBy("language").agg(F.least(F.lit(1.0), F.lit(per_language) / F.count(F.lit(1))).alias("rate"))
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
+    rates = maybe_broadcast(rates, rates.count())
     rows = known.join(rates, "language").where(place < F.col("rate")).select("language", "text").collect()
     model = LanguageModel(idf, np.empty((0, DIMENSIONS), np.float32), [], np.empty(0))
     found, languages, accepts = [], [], []
