@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.columns import maybe_broadcast
 from marquee.session import shared_root
 
 SLICE_BITS = 12
@@ -165,13 +166,14 @@ def mix_sources(
         F.col("source").alias("_mix_source"),
         F.col("source_size").alias("mix_source_size"),
         F.col("target").alias("mix_target"),
-        "passes",
-        "cut_off",
+        F.col("passes").alias("_mix_passes"),
+        F.col("cut_off").alias("_mix_cut_off"),
     )
+    plan = plan.checkpoint()
     joined = docs.withColumn("mix_size", measured).join(
-        plan, F.col(source).eqNullSafe(F.col("_mix_source")), "left"
+        maybe_broadcast(plan, plan.count()), F.col(source).eqNullSafe(F.col("_mix_source")), "left"
     )
-    extra = document_hash(F.col(key), F.col("mix_size"), seed) <= F.col("cut_off")
-    return joined.withColumn("mix_copies", (F.col("passes") + extra.cast("int")).cast("int")).drop(
-        "_mix_source", "passes", "cut_off"
+    extra = document_hash(F.col(key), F.col("mix_size"), seed) <= F.col("_mix_cut_off")
+    return joined.withColumn("mix_copies", (F.col("_mix_passes") + extra.cast("int")).cast("int")).drop(
+        "_mix_source", "_mix_passes", "_mix_cut_off"
     )
