@@ -48,7 +48,7 @@ def letter_grams(text: str | None) -> np.ndarray:
         return np.empty(0, np.int64)
     after_letter = np.concatenate(([False], letter[:-1]))
     spaced = np.where(letter, codes, 32)[letter | after_letter].astype(np.uint64)
-    spaced = np.concatenate(([np.uint64(32)], spaced, [np.uint64(32)]))
+    spaced = np.concatenate(([np.uint64(32)], spaced, np.full(int(letter[-1]), 32, np.uint64)))
     grams, key = [], np.zeros(len(spaced), np.uint64)
     for width in range(MAX_GRAM):
         key = key[: len(spaced) - width] * np.uint64(0x110001) + spaced[width:] + np.uint64(1)
