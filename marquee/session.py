@@ -26,6 +26,8 @@ DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Delete checkpoints of tables that are no longer in use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Window state of the vote streams can outgrow executor memory: keep it in
     # RocksDB, checkpointing only the changes of each micro-batch.
     "spark.sql.streaming.stateStore.providerClass":
