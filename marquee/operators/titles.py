@@ -48,9 +48,11 @@ def genre_ratings(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per genre: rated titles, their votes, and the vote-weighted mean rating.
 
     The mean is computed in tenths (sum of rating * 10 * votes over the votes),
-    so it is exact before the final division.
+    so it is exact before the final division.  Titles are joined before their
+    genres are unpacked, which keeps the join to one row per title.
     """
-    rated = explode_genres(titles).join(ratings.select("title_id", "rating", "num_votes"), "title_id")
+    joined = titles.select("title_id", "genres").join(ratings.select("title_id", "rating", "num_votes"), "title_id")
+    rated = joined.select("rating", "num_votes", F.explode(genre_list("genres")).alias("genre"))
     totals = rated.groupBy("genre").agg(
         F.count(F.lit(1)).alias("titles"),
         F.sum("num_votes").alias("votes"),

@@ -121,9 +121,13 @@ def lookup(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Stored rows whose ``key`` is in ``keys`` (any size; repeats and unknown keys allowed).
 
     A left semi join returns each stored row at most once.  When the key set is
-    small, adaptive execution broadcasts it after measuring it.
+    small, adaptive execution broadcasts it after measuring it.  Stored tables
+    are sorted by key, so the range of the wanted keys lets the scan skip files
+    and row groups outside it.
     """
-    return table.join(keys.select(key), key, "left_semi")
+    wanted = keys.select(key)
+    low, high = wanted.agg(F.min(key), F.max(key)).first()
+    return table.where(F.col(key).between(low, high)).join(wanted, key, "left_semi")
 
 
 def upsert_columns(table: DataFrame, updates: DataFrame, key: str, path: str) -> DataFrame:
