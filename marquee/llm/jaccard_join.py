@@ -12,7 +12,7 @@ estimated frequencies, and a pair must meet the smaller ``k`` of the two.
 The result is the connected components of all links, not the links themselves:
 
 1. Documents with equal shingle sets are one node.
-2. In linking rounds, every node is compared with a few nodes outside its
+2. In a linking round, every node is compared with a few nodes outside its
    component with which it shares many prefix shingles.  This costs time in
    proportion to the documents and joins up groups of near copies.
 3. All pairs of nodes from *different* components that share enough prefix
@@ -22,7 +22,7 @@ The result is the connected components of all links, not the links themselves:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,15 +32,19 @@ from pyspark.sql import functions as F
 from marquee.llm.columns import maybe_broadcast
 from marquee.llm.components import connected_components
 from marquee.llm.shingles import mixed, shingle_sets
+from marquee.llm.verification import similar_pairs
 from marquee.session import shared_root
 
 WIDTH = 5
 PERCENT = 75
-LINKING_ROUNDS = 2
-PARTNERS = 4
+LINKING_ROUNDS = 1
+PARTNERS = 1
 _COUNTERS = 1 << 17
 _MAX_SHARED = 8
 _HOT = 100_000
+# Prefix shingles travel as their upper 48 bits: a false match costs a comparison, not a wrong result.
+_TOKEN_BITS = np.uint64(16)
+_PLACE = 16
 
 
 def _least_overlap(size: int, percent: int) -> int:
@@ -92,8 +96,8 @@ def shingle_frequencies(texts: DataFrame, width: int) -> np.ndarray:
     return found
 
 
-def ordered_prefix(shingle_set: np.ndarray, frequencies: np.ndarray, percent: int) -> np.ndarray:
-    """The prefix of a set: the shortest one that works, or longer if that saves candidates."""
+def ordered_prefix(shingle_set: np.ndarray, frequencies: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The prefix of a set and the number of common shingles that it asks for."""
     size = len(shingle_set)
     frequency = frequencies[(shingle_set % np.uint64(len(frequencies))).astype(np.int64)]
     order = np.lexsort((shingle_set, frequency))
@@ -102,17 +106,17 @@ def ordered_prefix(shingle_set: np.ndarray, frequencies: np.ndarray, percent: in
     # What a counter holds beyond the average is taken for the shingle's own frequency.
     strangers = np.cumsum(np.maximum(frequency[order] - 2 * frequencies.mean() - 8, 0))
     shared = int(choices[np.argmin(strangers[shortest - 2 + choices] / choices + choices)])
-    return shingle_set[order[: shortest + shared - 1]]
+    return shingle_set[order[: shortest + shared - 1]], shared
 
 
 def _prefixes(docs: DataFrame, frequencies: np.ndarray, width: int, percent: int) -> DataFrame:
-    """One row per node and prefix shingle: ``token``, ``lot``, ``node``, ``size`` and ``behind``,
-    the number of shingles after the prefix.
+    """One row per node and prefix shingle: ``token``, ``lot``, ``node`` and
+    ``place``, the shingle's place in the document's order.
 
     Very frequent shingles are dealt out in lots, so that no task gets all of one.
     """
     shared_frequencies = docs.sparkSession.sparkContext.broadcast(frequencies)
-    kinds = [("token", pa.int64()), ("lot", pa.int32()), ("node", pa.int64()), ("size", pa.int32()), ("behind", pa.int32())]
+    kinds = [("token", pa.int64()), ("lot", pa.int32()), ("node", pa.int64()), ("place", pa.int32())]
     schema = pa.schema(kinds)
 
     def rows(batches):
@@ -123,85 +127,55 @@ def _prefixes(docs: DataFrame, frequencies: np.ndarray, width: int, percent: int
                     continue
                 # Copies met by the same task add nothing.
                 seen.add(node)
-                prefix = ordered_prefix(shingle_set, known, percent)
+                prefix, shared = ordered_prefix(shingle_set, known, percent)
                 n = len(prefix)
                 lots = known[(prefix % np.uint64(len(known))).astype(np.int64)] // _HOT
                 lots = np.where(lots > 0, 1 + node % (lots + 1), 0)
-                size = len(shingle_set)
-                yield prefix.astype(np.int64), lots, np.full(n, node), np.full(n, size), np.full(n, size - n)
+                # Place and number asked for share a column: this table is by far the largest.
+                places = np.arange(1, n + 1) * _PLACE + shared
+                yield (prefix >> _TOKEN_BITS).astype(np.int64), lots, np.full(n, node), places
 
     return docs.select("text").mapInArrow(
-        lambda batches: _batches(rows(batches), schema), "token long, lot int, node long, size int, behind int"
+        lambda batches: _batches(rows(batches), schema), "token long, lot int, node long, place int"
     )
 
 
-def _shared_prefixes(prefixes: DataFrame) -> DataFrame:
-    """The rows whose shingle another node has, too; repeats of a node are dropped."""
+def _shared_prefixes(prefixes: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The rows whose shingle another node has, too, with ``n``, the number of them; repeats of a node are dropped."""
     same = Window.partitionBy("token", "lot").orderBy("node")
     whole = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     several = (F.first("node").over(whole) != F.last("node").over(whole)) | (F.col("lot") > 0)
     before = F.lag("node").over(same)
-    return (
+    rows = (
         prefixes.withColumn("_several", several)
         .withColumn("_before", before)
+        .withColumn("n", F.count(F.lit(1)).over(whole))
         .where(F.col("_several") & (F.col("_before").isNull() | (F.col("_before") != F.col("node"))))
-        .select("token", "node", "size", "behind")
+        .select("token", "node", "n", "place")
+    )
+    rows = rows.join(maybe_broadcast(sizes, sizes.count()), "node")
+    return rows.select(
+        "token", "node", "n", "size", (F.col("place") % _PLACE).alias("shared"), F.expr(f"place div {_PLACE}").alias("place")
     )
 
 
-def _verified(docs: DataFrame, members: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` of nodes whose sets are similar enough, by their full sets."""
-    pairs = pairs.select("a", "b").distinct().checkpoint()
-    sides = pairs.select(F.col("a").alias("node"), "a", "b").union(pairs.select("b", "a", "b"))
-    keys = members.join(sides.select("node").distinct(), "node").groupBy("node").agg(F.min("key").alias("key"))
-    keys = keys.select(F.col("key").alias("wanted")).distinct().checkpoint()
-    texts = docs.join(maybe_broadcast(keys, keys.count()), docs["key"].eqNullSafe(keys["wanted"]), "left_semi")
-
-    def sets(batches):
-        for batch in batches:
-            rows = [(_node(s), len(s), _packed(s)) for s in shingle_sets(batch.column(0), width) if len(s)]
-            yield pa.RecordBatch.from_pylist(
-                [{"node": node, "size": size, "tokens": tokens} for node, size, tokens in rows],
-                pa.schema([("node", pa.int64()), ("size", pa.int32()), ("tokens", pa.binary())]),
-            )
-
-    @F.arrow_udf("boolean")
-    def similar(both: pa.Array) -> pa.Array:
-        found = []
-        for pair in both:
-            (n, one), (m, other) = ((side["size"], _unpacked(side["tokens"])) for side in pair.as_py())
-            common = len(np.intersect1d(one, other, assume_unique=True))
-            found.append(100 * common >= percent * (n + m - common))
-        return pa.array(found, pa.bool_())
-
-    known = texts.select("text").mapInArrow(sets, "node long, size int, tokens binary")
-    # Repeated rows give a node's set twice; collect_set keeps one.
-    both = sides.join(known, "node").groupBy("a", "b").agg(F.collect_set(F.struct("node", "size", "tokens")).alias("both"))
-    return both.where(F.size("both") == 2).where(similar("both")).select("a", "b")
-
-
-def _packed(shingle_set: np.ndarray) -> bytes:
-    """The upper 40 bits of each shingle: enough to compare two sets."""
-    return shingle_set.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
-
-
-def _unpacked(tokens: bytes) -> np.ndarray:
-    whole = np.zeros((len(tokens) // 5, 8), np.uint8)
-    whole[:, :5] = np.frombuffer(tokens, np.uint8).reshape(-1, 5)
-    return whole.view(">u8").reshape(-1).astype(np.uint64)
+def _document_sets(width: int) -> Callable[[pa.Array], Iterator[tuple[int, np.ndarray]]]:
+    return lambda texts: ((_node(found), found) for found in shingle_sets(texts, width) if len(found))
 
 
 def _labelled(rows: DataFrame, roots: DataFrame | None) -> DataFrame:
     """Rows with the component of their node."""
     if roots is None:
         return rows.withColumn("part", F.col("node"))
-    return rows.join(roots, "node", "left").withColumn("part", F.coalesce("root", "node")).drop("root")
+    rows = rows.join(maybe_broadcast(roots, roots.count()), "node", "left")
+    return rows.withColumn("part", F.coalesce("root", "node")).drop("root")
 
 
 def _open_tokens(rows: DataFrame) -> DataFrame:
     """The rows of shingles that still occur in more than one component."""
     several = rows.groupBy("token").agg(F.min("part").alias("_a"), F.max("part").alias("_b")).where("_a != _b")
-    return rows.join(several.select("token"), "token", "left_semi")
+    several = several.select("token").checkpoint()
+    return rows.join(maybe_broadcast(several, several.count()), "token", "left_semi")
 
 
 def _similar_sizes(a: str, b: str, percent: int):
@@ -219,27 +193,30 @@ def _partners(rows: DataFrame, round_: int, percent: int) -> DataFrame:
     """
     flips = [int(mixed(np.array([PARTNERS * round_ + k + 1], np.uint64)).astype(np.int64)[0]) for k in range(PARTNERS)]
     first = [F.min(F.col("node").bitwiseXOR(F.lit(flip))).bitwiseXOR(F.lit(flip)) for flip in flips]
-    common = rows.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-    typical = rows.join(common, "token").groupBy("node").agg(F.sum(F.log2("n")).alias("typical"))
+    nodes = rows.groupBy("node").agg(
+        F.first("part").alias("part"), F.first("size").alias("size"), F.avg(F.log2("n")).alias("typical")
+    )
+    nodes = nodes.checkpoint()
+    known = maybe_broadcast(nodes, nodes.count())
+    pairs = rows.select("token", "node")
     named = (
-        rows.join(typical, "node")
+        pairs.join(known, "node")
         .groupBy("token")
-        .agg(F.array_distinct(F.array(F.max_by("node", F.col("typical") / F.col("size")), *first)).alias("named"))
+        .agg(F.array_distinct(F.array(F.max_by("node", "typical"), *first)).alias("named"))
     )
     met = (
-        rows.join(named, "token")
-        .select("node", "part", "size", F.explode("named").alias("partner"))
+        pairs.join(named, "token")
+        .select("node", F.explode("named").alias("partner"))
         .where(F.col("node") != F.col("partner"))
-        .groupBy("node", "part", "size", "partner")
+        .groupBy("node", "partner")
         .count()
+        .join(known, "node")
         .where(F.col("count") * 200 >= F.col("size") * (100 - percent))
-    )
-    others = rows.groupBy(F.col("node").alias("partner")).agg(
-        F.min("part").alias("other_part"), F.min("size").alias("other_size")
+        .select("node", "partner", F.col("part").alias("own_part"), F.col("size").alias("own_size"))
     )
     return (
-        met.join(others, "partner")
-        .where((F.col("part") != F.col("other_part")) & _similar_sizes("size", "other_size", percent))
+        met.join(known.withColumnRenamed("node", "partner"), "partner")
+        .where((F.col("part") != F.col("own_part")) & _similar_sizes("size", "own_size", percent))
         .select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b"))
     )
 
@@ -247,19 +224,25 @@ def _partners(rows: DataFrame, round_: int, percent: int) -> DataFrame:
 def _remaining_pairs(rows: DataFrame, percent: int) -> DataFrame:
     """All pairs of nodes of different components that share enough prefix shingles.
 
-    Both sizes are known here.  Of the overlap that they ask for, at most what
-    lies behind the shorter-reaching prefix can be missing among the shared
-    prefix shingles.
+    Both sizes are known here, and with them the overlap that the pair needs.
+    That shortens the prefixes: ``k`` common shingles must stand among the first
+    ``size - overlap + k`` of either document.
     """
-    left = rows.select("token", *[F.col(c).alias(f"{c}_a") for c in ("node", "part", "size", "behind")])
-    right = rows.select("token", *[F.col(c).alias(f"{c}_b") for c in ("node", "part", "size", "behind")])
-    apart = (F.col("part_a") < F.col("part_b")) & _similar_sizes("size_a", "size_b", percent)
+    names = ("node", "part", "size", "shared", "place")
+    left = rows.select("token", *[F.col(c).alias(f"{c}_a") for c in names])
+    right = rows.select("token", *[F.col(c).alias(f"{c}_b") for c in names])
     overlap = F.ceil((F.col("size_a") + F.col("size_b")) * percent / (100 + percent) - 1e-9)
-    asked = F.greatest(overlap - F.greatest("behind_a", "behind_b"), F.lit(1))
+    asked = F.least("shared_a", "shared_b")
+    near = (
+        (F.col("part_a") < F.col("part_b"))
+        & _similar_sizes("size_a", "size_b", percent)
+        & (F.col("place_a") <= F.col("size_a") - overlap + asked)
+        & (F.col("place_b") <= F.col("size_b") - overlap + asked)
+    )
     return (
-        left.join(right, (left["token"] == right["token"]) & apart)
+        left.join(right, (left["token"] == right["token"]) & near)
         .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
-        .agg(F.count(F.lit(1)).alias("met"), F.first(asked).alias("asked"))
+        .agg(F.count(F.lit(1)).alias("met"), F.min(asked).alias("asked"))
         .where("met >= asked")
     )
 
@@ -289,7 +272,8 @@ def similar_documents(
     all_members = docs.select("key", measure("text").alias("set")).select("key", "set.node", "set.size").checkpoint()
     members = all_members.where("node is not null")
     frequencies = shingle_frequencies(docs.select("text"), width)
-    rows = _shared_prefixes(_prefixes(docs, frequencies, width, percent)).checkpoint()
+    sizes = members.select("node", F.col("size").cast("int").alias("size")).distinct()
+    rows = _shared_prefixes(_prefixes(docs, frequencies, width, percent), sizes).checkpoint()
 
     roots = None
     for round_ in range(LINKING_ROUNDS + 1):
@@ -297,7 +281,7 @@ def similar_documents(
         if roots is not None:
             rows = _open_tokens(rows).checkpoint()
         pairs = _partners(rows, round_, percent) if round_ < LINKING_ROUNDS else _remaining_pairs(rows, percent)
-        found = _verified(docs, members, pairs, width, percent)
+        found = similar_pairs(docs, members, pairs, _document_sets(width), percent)
         roots = connected_components(found if roots is None else found.union(roots))
         rows = rows.drop("part")
 
