@@ -83,6 +83,46 @@ def test_recurring_passages_are_found_inside_lines(spark):
     assert all(40 + row["doc_id"] <= row["first_word"] <= 55 + row["doc_id"] for row in found)
 
 
+def kept_copies(found: list, texts: dict[int, str], part: list[str]) -> dict[int, float]:
+    """Share of the part's words that stays in each document that holds it."""
+    kept = {}
+    for key, text in texts.items():
+        if " ".join(part) in text:
+            first = text[: text.index(" ".join(part))].count(" ")
+            gone = {w for r in found if r["doc_id"] == key and r["removed"] for w in range(r["first_word"], r["first_word"] + r["n_words"])}
+            kept[key] = 1 - len(gone & set(range(first, first + len(part)))) / len(part)
+    return kept
+
+
+@pytest.mark.parametrize(("phrase_holder", "passage_holder"), [(1, 9), (9, 1)])
+def test_one_copy_of_a_passage_stays_beside_a_phrase_of_another_document(spark, phrase_holder, passage_holder):
+    phrase, passage = prose(300, 30), prose(301, 80)
+    texts = {
+        5: " ".join([*prose(302, 40), *phrase, *prose(303, 4), *passage, *prose(304, 40)]),
+        phrase_holder: " ".join([*prose(305, 50), *phrase, *prose(306, 50)]),
+        passage_holder: " ".join([*prose(307, 50), *passage, *prose(308, 50)]),
+    }
+    found = passages.repeated_passages(table(spark, texts)).collect()
+    kept = kept_copies(found, texts, passage)
+    assert kept[min(kept)] == 1 and kept[max(kept)] < 0.4
+
+
+def test_phrases_of_different_documents_are_no_passage(spark):
+    phrases = [prose(seed, 19) for seed in (320, 323, 325)]
+    texts = {k: " ".join([*prose(330 + k, 60), *phrase, *prose(340 + k, 60)]) for k, phrase in enumerate(phrases)}
+    mixed = " ".join(word for k, phrase in enumerate(phrases) for word in [*phrase, *prose(350 + k, 2)])
+    assert passages.repeated_passages(table(spark, texts | {9: mixed})).count() == 0
+
+
+def test_a_passage_is_whole_though_its_phrases_stand_elsewhere(spark):
+    passage = prose(360, 90)
+    texts = {k: " ".join([*prose(370 + k, 60), *passage[15 * k : 15 * k + 15], *prose(380 + k, 60)]) for k in range(6)}
+    texts |= {k: " ".join([*prose(390 + k, 40), *passage, *prose(400 + k, 40)]) for k in (10, 11)}
+    found = passages.repeated_passages(table(spark, texts)).collect()
+    kept = kept_copies(found, texts, passage)
+    assert kept[10] == 1 and kept[11] < 0.3
+
+
 def test_rules_remove_lines_that_recur_on_a_host(spark):
     menu = "Home About Contact"
     rows = [(k, "\n".join([menu, " ".join(prose(k, 60)), "a b c a b c"])) for k in range(9)]
