@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from marquee.llm import components, decontamination, jaccard_join, language, mixing, passages, quality, quality_rules, toxicity
 from marquee.llm import personal_data as personal
+from marquee.llm.shingles import word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, key string, node string"
 
@@ -123,6 +124,18 @@ def test_a_passage_is_whole_though_its_phrases_stand_elsewhere(spark):
     assert kept[10] == 1 and kept[11] < 0.3
 
 
+def test_similar_paragraphs_are_linked_beside_strangers_with_the_same_phrase(spark):
+    # Words in the order of their hashes are cut nowhere, so every text is one paragraph.
+    some = sorted(set(prose(500, 2000)))
+    hashes, _ = word_hashes(np.frombuffer(" ".join(some).encode(), np.uint8), np.array([0, len(" ".join(some))]))
+    *some, last = (some[k] for k in np.argsort(hashes))
+    picked = [np.sort(np.random.default_rng(k).choice(np.arange(6, len(some)), 4, replace=False)) for k in range(40)]
+    texts = [" ".join([*some[:6], *(some[k] for k in places)]) for places in picked]
+    docs = table(spark, dict(enumerate(texts + [f"{text} {last}" for text in texts]))).withColumn("key", F.col("doc_id"))
+    near = passages._near_clusters(docs, passages.tuned_bands(75, 0.98), 75)
+    assert near.count() == 40 and near.select("root").distinct().count() == 40
+
+
 def test_rules_remove_lines_that_recur_on_a_host(spark):
     menu = "Home About Contact"
     rows = [(k, "\n".join([menu, " ".join(prose(k, 60)), "a b c a b c"])) for k in range(9)]

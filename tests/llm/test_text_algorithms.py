@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from marquee.llm import archive, decontamination, language, passages, toxicity
 from marquee.llm import personal_data as personal
-from marquee.llm.shingles import shingle_sets, word_hashes
+from marquee.llm.shingles import mixed, shingle_sets, shingles, word_hashes
 
 TEXTS = st.text(alphabet="abAB \n\té", max_size=60)
 
@@ -94,6 +94,21 @@ def test_a_passage_is_cut_alike_wherever_it_stands():
     assert len(cuts(0) & cuts(33) & cuts(150)) >= 3
 
 
+@given(st.lists(st.integers(0, 9), min_size=5, max_size=16), st.integers(0, 3), st.integers(0, 3), st.integers(0, 9))
+@settings(max_examples=300, deadline=None)
+def test_similar_paragraphs_share_a_trimmed_form(word_ids, front, back, other):
+    def forms(ids: list[int]) -> tuple[set, dict]:
+        grams = shingles(mixed(np.array(ids, np.uint64)), 5)
+        _, found, left = passages.trimmed_forms(grams, np.array([0]), np.array([len(grams)]), 75)
+        return set(grams.tolist()), dict(zip(found.tolist(), left.tolist(), strict=True))
+
+    ids = [10 * k + n for k, n in enumerate(word_ids)]
+    (one, known), (two, found) = forms(ids), forms([*range(900, 900 + other % 2), *ids[front : max(front + 5, len(ids) - back)]])
+    common = len(one & two)
+    likes = max((n for form, n in known.items() if form in found), default=0)
+    assert (4 * likes >= 3 * (len(one) + len(two) - likes)) == (4 * common >= 3 * len(one | two))
+
+
 def test_bands_reach_the_wanted_recall():
     bands = passages.tuned_bands(75, 0.98)
     assert 1 - 0.25**bands >= 0.98 > 1 - 0.25 ** (bands - 1)
