@@ -241,8 +241,8 @@ def read_window_counts(spark: SparkSession, run: outputs.RunFolders, like: DataF
 
 
 def live_trending(spark: SparkSession, root: str) -> DataFrame:
-    """Last-seen trending from per-title live state (one window, its count and the
-    previous non-empty count per title) instead of the full table of window counts."""
+    """Last-seen trending from per-title live state instead of the full table of
+    window counts; every vote counts, whatever the order of the files."""
     counts = trends.live_last_seen_counts(_known(spark, root), COUNT_WINDOW)
     table = outputs.materialize(spark, "live_trend", counts, ["window_start", "title_id"])
     known = views.known_titles(trends.live_trending(table), read_table(spark, root, "titles"))

@@ -1,23 +1,23 @@
 """Live last-seen trending with per-title state.
 
-``views.trending_last_seen`` is exact for any arrival order but reads the full
-table of window counts.  A live job that runs for months instead keeps, per
-title, only the window it is filling, that window's count and the count of
-the title's previous window with votes.  ``lag`` is not available on a
-stream, so this small state machine runs in ``applyInPandasWithState``;
+``views.trending_last_seen`` reads the full table of window counts.  A live job
+that runs for months instead keeps, per title, the counts of the windows that
+can still get votes and of the last one before them.  ``lag`` is not available
+on a stream, so this small state machine runs in ``applyInPandasWithState``;
 everything before it (validation, the catalogue join, the window index) is
 JVM-side, and each group's rows arrive in Arrow batches that are reduced to
 one count per window before the state is touched.
 
-Windows are on arrival time, so a title's windows reach the job in order: a
-window is final once a later one for the same title has been seen.  Votes for
-a window older than the one being filled cannot change a reported trend
-retroactively; they are counted in ``late`` (per title, cumulative) so they
-remain visible.
+Votes count in whatever order they are read: a vote for an earlier window
+corrects that window's count and what the title's next window is compared with.
+Without a ``lateness`` every window of a title stays open.  With one, votes for
+windows that far behind the title's newest are left out and counted in ``late``
+(per title, cumulative).
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -27,48 +27,58 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marquee.streaming.votes import TIME_COL
 
-STATE_SCHEMA = "window BIGINT, n BIGINT, prev BIGINT, late BIGINT"
+STATE_SCHEMA = "counts STRING, late BIGINT"
 OUTPUT_SCHEMA = "title_id STRING, window BIGINT, n BIGINT, prev BIGINT, late BIGINT"
 
 
-def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    counts: dict[int, int] = {}
+def _advance(
+    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, open_windows: int | None = None
+) -> Iterator[pd.DataFrame]:
+    held, late = state.get if state.exists else ("[]", 0)
+    counts: dict[int, int] = dict(json.loads(held))
+    # The first window held is closed if a lateness is given: it is only compared with.
+    first_open = max(counts) - open_windows if counts and open_windows is not None else None
+    changed = set()
     for batch in batches:
         for window, n in batch.groupby("window").size().items():
+            if first_open is not None and window < first_open:
+                late += int(n)
+                continue
             counts[int(window)] = counts.get(int(window), 0) + int(n)
-    window, n, prev, late = state.get if state.exists else (None, 0, 0, 0)
-    rows = []
-    for w in sorted(counts):
-        if window is not None and w < window:
-            late += counts[w]
-            continue
-        if window is None or w > window:
-            if window is not None and n > 0:
-                prev = n
-            window, n = w, 0
-        n += counts[w]
-        rows.append((w, n, prev))
-    if not rows and window is not None:
-        rows.append((window, n, prev))
-    state.update((window, n, prev, late))
-    yield pd.DataFrame(
-        [(key[0], w, c, p, late) for w, c, p in rows], columns=["title_id", "window", "n", "prev", "late"]
-    )
+            changed.add(int(window))
+    # Without a counted vote the newest window is emitted, for its number of late votes.
+    changed = changed or {max(counts)}
+    rows, before = [], None
+    for window in sorted(counts):
+        if window in changed or before in changed:
+            rows.append((key[0], window, counts[window], counts.get(before, 0), late))
+        before = window
+    if open_windows is not None:
+        closed = [window for window in sorted(counts) if window < max(counts) - open_windows]
+        for window in closed[:-1]:
+            del counts[window]
+    state.update((json.dumps(sorted(counts.items())), late))
+    yield pd.DataFrame(rows, columns=["title_id", "window", "n", "prev", "late"])
 
 
-def live_last_seen_counts(votes: DataFrame, length_seconds: int = 360) -> DataFrame:
+def live_last_seen_counts(votes: DataFrame, length_seconds: int = 360, lateness_seconds: int | None = None) -> DataFrame:
     """Per (window, title): the window's count so far and the title's previous non-empty count.
 
-    Update-mode output: a window is re-emitted each micro-batch its count
-    changes.  ``votes`` should already be valid, catalogued votes, so the
-    state is bounded by the catalogue.
+    Update-mode output: a window is re-emitted each micro-batch its count or
+    the previous one changes.  ``votes`` should already be valid, catalogued
+    votes, so the state is bounded by the catalogue and the ``lateness_seconds``.
     """
     length = length_seconds * 1_000_000
+    open_windows = None if lateness_seconds is None else -(-lateness_seconds // length_seconds)
     keyed = votes.select(
         "title_id", F.floor(F.unix_micros(F.col(TIME_COL)) / F.lit(length)).cast("bigint").alias("window")
     )
+
+    def advance(key, batches, state):
+        return _advance(key, batches, state, open_windows)
+
     updates = keyed.groupBy("title_id").applyInPandasWithState(
-        _advance, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        advance, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
     return updates.select(
         F.timestamp_micros(F.col("window") * length).alias("window_start"),

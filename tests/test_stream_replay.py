@@ -87,6 +87,40 @@ def test_live_last_seen_state_matches_the_batch_view_in_arrival_order(spark, sf0
     _same(live_rows, batch_rows)
 
 
+def test_live_last_seen_state_counts_votes_in_any_order(spark, sf001):
+    from marquee.streaming import trends, views
+
+    votes = read_table(spark, sf001, "votes")
+    titles = read_table(spark, sf001, "titles")
+
+    def build(df):
+        return trends.live_last_seen_counts(live.enrich(df, titles), 360)
+
+    table = _replay(spark, votes, build, "replay_unordered_trend")
+    batch_rows = views.trending_last_seen(live.tumbling_counts(live.enrich(votes, titles), 360))
+    _same(trends.live_trending(table), batch_rows)
+
+
+def test_lateness_bounds_the_windows_held_for_a_title():
+    import json
+
+    import pandas as pd
+
+    from marquee.streaming import trends
+
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    state = State()
+    for windows in ([1, 1], [3], [9, 9], [8], [2], [12]):
+        (rows,) = trends._advance(("t",), iter([pd.DataFrame({"window": windows})]), state, 2)
+    assert rows.values.tolist() == [["t", 12, 1, 2, 1]]
+    assert json.loads(state.get[0]) == [[9, 2], [12, 1]] and state.get[1] == 1
+
+
 def test_live_leaderboard_publishes_each_closed_window_once(spark, sf001):
     import datetime as dt
 
