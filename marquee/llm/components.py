@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.session import shared_root
+from marquee.session import work_dir
+from marquee.sources import files
 
 
 def _state(links: DataFrame) -> tuple:
@@ -20,11 +21,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     its neighbours, to its smallest one, which takes a number of rounds that
     grows with the logarithm of the longest chain.  Neighbours are never
     gathered: an id's smallest neighbour is a partial aggregate, joined back.
+
+    Rounds pass on written tables: a checkpoint would keep the estimated size of
+    its plan, which is squared in every round until the driver drowns in digits.
     """
-    shared_root(links.sparkSession)
+    spark, folders = links.sparkSession, []
+
+    def written(rows: DataFrame) -> DataFrame:
+        folders.append(work_dir(spark, "links"))
+        rows.write.parquet(folders[-1])
+        if len(folders) > 1:
+            files.remove_own_folder(spark, folders.pop(0))
+        return spark.read.parquet(folders[-1])
+
     a, b = (F.col(name) for name in links.columns)
     links = links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).distinct()
-    links = links.checkpoint()
+    links = written(links)
     before = None
     while (now := _state(links)) != before:
         before = now
@@ -39,5 +51,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         low = large.groupBy("node").agg(F.min("root").alias("low"))
         small = large.join(low, "node").where(F.col("root") != F.col("low"))
         links = small.select(F.col("root").alias("node"), F.col("low").alias("root")).union(low).distinct()
-        links = links.checkpoint()
+        links = written(links)
+    links = links.checkpoint()
+    files.remove_own_folder(spark, folders.pop())
     return links

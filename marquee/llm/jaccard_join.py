@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.columns import maybe_broadcast
 from marquee.llm.components import connected_components
-from marquee.llm.shingles import mixed, shingle_sets
+from marquee.llm.shingles import mixed, set_id, shingle_sets
 from marquee.llm.verification import similar_pairs
 from marquee.session import shared_root
 
@@ -51,11 +51,6 @@ def _least_overlap(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
-def _node(shingle_set: np.ndarray) -> int:
-    """A 64-bit id of a set of shingles; two different sets of a billion share one with odds of 3 %."""
-    return int((mixed(shingle_set + np.uint64(len(shingle_set))).sum(dtype=np.uint64)).astype(np.int64))
-
-
 def _batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 20_000) -> Iterator[pa.RecordBatch]:
     """Record batches of tuples of arrays, each holding some tens of thousands of rows."""
     held, n = [], 0
@@ -123,7 +118,7 @@ def _prefixes(docs: DataFrame, frequencies: np.ndarray, width: int, percent: int
         known, seen = shared_frequencies.value, set()
         for batch in batches:
             for shingle_set in shingle_sets(batch.column(0), width):
-                if not len(shingle_set) or (node := _node(shingle_set)) in seen:
+                if not len(shingle_set) or (node := set_id(shingle_set)) in seen:
                     continue
                 # Copies met by the same task add nothing.
                 seen.add(node)
@@ -160,7 +155,7 @@ def _shared_prefixes(prefixes: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def _document_sets(width: int) -> Callable[[pa.Array], Iterator[tuple[int, np.ndarray]]]:
-    return lambda texts: ((_node(found), found) for found in shingle_sets(texts, width) if len(found))
+    return lambda texts: ((set_id(found), found) for found in shingle_sets(texts, width) if len(found))
 
 
 def _labelled(rows: DataFrame, roots: DataFrame | None) -> DataFrame:
@@ -194,7 +189,7 @@ def _partners(rows: DataFrame, round_: int, percent: int) -> DataFrame:
     flips = [int(mixed(np.array([PARTNERS * round_ + k + 1], np.uint64)).astype(np.int64)[0]) for k in range(PARTNERS)]
     first = [F.min(F.col("node").bitwiseXOR(F.lit(flip))).bitwiseXOR(F.lit(flip)) for flip in flips]
     nodes = rows.groupBy("node").agg(
-        F.first("part").alias("part"), F.first("size").alias("size"), F.avg(F.log2("n")).alias("typical")
+        F.first("part").alias("part"), F.first("size").alias("size"), (F.sum(F.log2("n")) / F.first("size")).alias("typical")
     )
     nodes = nodes.checkpoint()
     known = maybe_broadcast(nodes, nodes.count())
@@ -266,7 +261,7 @@ def similar_documents(
 
     @F.arrow_udf("struct<node long, size long>")
     def measure(texts: pa.Array) -> pa.Array:
-        rows = [{"node": _node(s) if len(s) else None, "size": len(s)} for s in shingle_sets(texts, width)]
+        rows = [{"node": set_id(s) if len(s) else None, "size": len(s)} for s in shingle_sets(texts, width)]
         return pa.array(rows, pa.struct([("node", pa.int64()), ("size", pa.int64())]))
 
     all_members = docs.select("key", measure("text").alias("set")).select("key", "set.node", "set.size").checkpoint()

@@ -95,3 +95,8 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         hashes, firsts = word_hashes(data, bounds)
         for k in range(len(bounds) - 1):
             yield np.unique(shingles(hashes[firsts[k] : firsts[k + 1]], width))
+
+
+def set_id(shingle_set: np.ndarray) -> int:
+    """A 64-bit id of a set of shingles; two different sets of a billion share one with odds of 3 %."""
+    return int((mixed(shingle_set + np.uint64(len(shingle_set))).sum(dtype=np.uint64)).astype(np.int64))
