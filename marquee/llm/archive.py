@@ -31,6 +31,7 @@ _RECORD_TYPE = pa.list_(
     pa.struct([*((name, pa.string()) for name in _FIELDS), ("content_length", pa.int64()), ("block", pa.string())])
 )
 _HIDDEN = {"script", "style", "noscript", "template", "head"}
+_HEAD_TAGS = {"html", "head", "title", "meta", "link", "base", "script", "style", "noscript", "template"}
 _BLOCKS = {
     "address", "article", "aside", "blockquote", "br", "dd", "div", "dl", "dt", "footer", "form", "h1", "h2", "h3",
     "h4", "h5", "h6", "header", "hr", "li", "main", "nav", "ol", "p", "pre", "section", "table", "td", "th", "tr", "ul",
@@ -61,9 +62,9 @@ class Page(HTMLParser):
             self.links.append((tag, values[_LINKS[tag]]))
         if tag in _HIDDEN:
             self._hidden.append(tag)
-        elif tag == "body":
-            # A page may leave its head open.
-            self._hidden.clear()
+        elif tag not in _HEAD_TAGS and "head" in self._hidden[-1:]:
+            # A page may leave its head open: whatever can't stand there closes it.
+            self._hidden.pop()
         self._in_title = tag == "title"
         if tag in _BLOCKS:
             self.lines.append([])

@@ -118,7 +118,9 @@ def fit(
         used = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(weights[used])], ["place", "weight"])
 
-    ready = sample.select(F.col("key").cast("long"), "text", F.col("label").cast("int")).mapInArrow(
+    # Ids that aren't numbers are ordered by their hashes.
+    key = F.coalesce(F.col("key").try_cast("long"), F.xxhash64("key")).alias("key")
+    ready = sample.select(key, "text", F.col("label").cast("int")).mapInArrow(
         vectors, "key long, label int, places array<int>, values array<float>"
     )
     # In the order of their keys, so that reruns learn the same.

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from marquee.llm import components, decontamination, jaccard_join, language, mixing, passages, quality, quality_rules, toxicity
+from marquee.llm import archive, components, decontamination, jaccard_join, language, mixing, passages, quality, quality_rules, toxicity
 from marquee.llm import personal_data as personal
 from marquee.llm.shingles import word_hashes
 
@@ -195,3 +195,14 @@ def test_pipeline_keeps_the_columns_of_documents(spark, odd):
     mix = corpus_pipeline.run(spark, odd)
     assert mix.columns == ["doc_id", "text", "lang", "source", "n_chars", "repetition"]
     assert mix.where(F.col("text").rlike(r"@mail[0-9]\.example\.com")).count() == 0 and mix.count() > 500
+
+
+def test_text_after_an_open_head_is_kept():
+    page = archive.Page("<head><title>T</title><script>x</script><p>Hello <b>text</b></p>")
+    assert page.title == ["T"] and "".join("".join(line) for line in page.lines) == "Hello text"
+
+
+def test_quality_learns_from_rows_with_text_ids(spark):
+    rows = [(f"doc-{k}", " ".join(prose(k, 30)) + (" good" if k % 2 else " bad"), k % 2) for k in range(40)]
+    weights = quality.fit(spark.createDataFrame(rows, "doc_id string, text string, quality int"))
+    assert len(weights.nonzero()[0]) > 0

@@ -39,7 +39,7 @@ def test_polar_factor_has_the_signs_of_the_eigenvalues():
 def test_vectors_are_whitened(spark):
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((300, 5)) * [9, 4, 2, 1, 0] + 50
-    odd = [None, [], [1.0, None, 0, 0, 0], [float("nan")] * 5, [float("inf")] * 5, [1.0, 2.0]]
+    odd = [None, [], [1.0, None, 0.0, 0.0, 0.0], [float("nan")] * 5, [float("inf")] * 5, [1.0, 2.0]]
     rows = [(k, v, 1.0) for k, v in enumerate([*vectors.tolist(), vectors[0].tolist(), *odd])]
     table = spark.createDataFrame(rows, "id long, embedding array<double>, whitened double").repartition(7)
     model = whitening.fit(table, components=5)
