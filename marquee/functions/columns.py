@@ -183,6 +183,11 @@ def minute_of_hour(ts: str | Column) -> Column:
     return F.pmod(minutes, F.lit(60)).cast("int")
 
 
+def utc_day(ts: str | Column) -> Column:
+    """Date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(floor_div(epoch_micros(ts), 86_400 * MICROS_PER_SECOND).cast("int"))
+
+
 def window_end_seconds(ts: str | Column, length_seconds: int) -> Column:
     """Epoch second at which the epoch-aligned tumbling window of ``ts`` ends."""
     length = length_seconds * MICROS_PER_SECOND

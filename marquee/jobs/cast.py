@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.functions.columns import life_status
+from marquee.functions.columns import is_cast_exact, life_status
 from marquee.jobs.titles import CAST_FILTER_SQL, TITLE_INFO_SQL
 from marquee.operators import cast as ops
-from marquee.sources.catalog import Catalogue
+from marquee.operators import costars
+from marquee.plans.credits import write_clean_credits
+from marquee.session import work_dir
+from marquee.sources.catalog import Catalogue, read_table
 
 CAST_SQL = f"SELECT * FROM credits WHERE {CAST_FILTER_SQL}"
 
@@ -344,3 +347,27 @@ LIFE_STATUSES_SQL = """
 SELECT person_id, coalesce(CAST(death_year AS VARCHAR), 'Still alive!') AS status FROM people
 """
 
+
+
+DISTANCES_FROM = "nm0000042"
+
+
+def costar_distances(spark: SparkSession, root: str) -> DataFrame:
+    """How many shared titles separate every cast member from one person, and through whom."""
+    cast = read_table(spark, root, "credits").where(is_cast_exact())
+    return costars.costar_distances(cast, DISTANCES_FROM)
+
+
+def clean_credits(spark: SparkSession, root: str) -> DataFrame:
+    """Credits sorted into a clean and a quarantine table, both read back."""
+    tables = [read_table(spark, root, name) for name in ("credits", "titles", "people")]
+    return write_clean_credits(*tables, f"{work_dir(spark, 'credits')}/credits")
+
+
+CLEAN_CREDITS_SQL = """
+SELECT c.title_id, c.ordering, c.person_id, lower(trim(c.category)) AS category, count(*)::BIGINT AS copies,
+       CASE WHEN c.title_id = 'tconst' THEN 'header'
+            WHEN c.title_id NOT IN (SELECT title_id FROM titles) THEN 'unknown title'
+            WHEN c.person_id NOT IN (SELECT person_id FROM people) THEN 'unknown person' END AS problem
+FROM credits c GROUP BY ALL
+"""

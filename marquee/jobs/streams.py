@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.jobs.votes import PARSED_FEED_LINES_SQL, VALID_VOTES_SQL
+from marquee.plans import feed
 from marquee.sources.catalog import read_table, read_table_stream
 from marquee.sources.tsv import read_vote_log
-from marquee.streaming import outputs, runner, trends, views
+from marquee.streaming import counters, outputs, runner, trends, views
 from marquee.streaming import votes as live
 
 # Window settings of the live vote jobs, in seconds.
@@ -55,6 +56,19 @@ WHERE p.title_id IS NOT NULL AND p.score IS NOT NULL
 """
 
 
+def titled_feed_votes(spark: SparkSession, root: str) -> DataFrame:
+    """Plain feed lines turned into titled votes by the stream that also feeds the log, the top three and trending."""
+    run = outputs.RunFolders.fresh(spark, "titled_feed")
+    lines = read_table_stream(spark, root, "vote_feed").select("line")
+    runner.wait(feed.start_feed(lines, read_table(spark, root, "titles"), run.out, run.checkpoint))
+    return feed.read_feed(spark, run.out).votes.select("title_id", "title", "score")
+
+
+TITLED_FEED_VOTES_SQL = f"""
+SELECT v.title_id, t.primary_title AS title, v.score FROM ({FEED_VOTES_SQL}) v JOIN titles t USING (title_id)
+"""
+
+
 def feed_archive(spark: SparkSession, root: str) -> DataFrame:
     """Archive every feed line and read the archive back."""
     run = outputs.RunFolders.fresh(spark, "feed_archive")
@@ -204,8 +218,15 @@ WHERE c.n > coalesce(p.n, 0)
 
 def live_score_counters(spark: SparkSession, root: str) -> DataFrame:
     """Per-(title, score) vote counters kept up to date micro-batch by micro-batch."""
-    counters = live.score_counters(_votes(spark, root))
-    return outputs.materialize(spark, "score_counters", counters, ["title_id", "score"])
+    run = outputs.RunFolders.fresh(spark, "score_counters")
+    runner.wait(
+        live.valid_votes(_votes(spark, root))
+        .writeStream.option("checkpointLocation", run.checkpoint)
+        .foreachBatch(lambda votes, batch_id: counters.add_counts(live.score_counters(votes), batch_id, run.out))
+        .trigger(**runner.AVAILABLE_NOW)
+        .start()
+    )
+    return counters.read_counters(spark, run.out)
 
 
 LIVE_SCORE_COUNTERS_SQL = f"""

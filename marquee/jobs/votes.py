@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.functions.columns import minute_of_hour, parse_vote_line, window_label
 from marquee.operators import ratings as ops
-from marquee.sources.catalog import Catalogue
+from marquee.operators import shifts
+from marquee.sources.catalog import Catalogue, read_table
 
 VALID_VOTES_SQL = "SELECT * FROM votes WHERE title_id IS NOT NULL AND score IS NOT NULL"
 
@@ -229,3 +230,25 @@ DISTINCT_VOTES_SQL = """
 SELECT DISTINCT vote_id, title_id, score, timezone('UTC', ts) AS ts, timezone('UTC', received_at) AS received_at
 FROM votes
 """
+
+
+def score_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a title's mean score departs from its earlier votes."""
+    return shifts.score_shifts(read_table(spark, root, "votes"))
+
+
+SCORE_SHIFTS_SQL = """
+WITH counted AS (
+  SELECT DISTINCT vote_id, title_id, score, CAST(received_at AS DATE) AS day FROM votes
+  WHERE title_id IS NOT NULL AND score BETWEEN 1 AND 10
+),
+days AS (
+  SELECT title_id, day, count(*)::BIGINT AS votes, avg(score) AS mean_score FROM counted GROUP BY title_id, day
+)
+SELECT d.title_id, d.day, d.votes, d.mean_score, count(e.vote_id)::BIGINT AS earlier_votes, avg(e.score) AS earlier_mean,
+       CASE WHEN min(e.score) < max(e.score)
+            THEN (d.mean_score - avg(e.score)) * sqrt(d.votes)
+                 / sqrt(sum(e.score * e.score) / count(e.vote_id) - avg(e.score) * avg(e.score)) END AS shift
+FROM days d LEFT JOIN counted e ON e.title_id = d.title_id AND e.day < d.day
+GROUP BY d.title_id, d.day, d.votes, d.mean_score
+"""

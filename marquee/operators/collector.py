@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.columns import utc_day
+
 # An optional sign, digits, and optionally a point and digits; spaces and carriage returns around it.
 _NUMBER = r"^[ \r]*([+-]?[0-9]+(?:\.[0-9]+)?)[ \r]*$"
 
@@ -19,7 +21,7 @@ def late_votes(votes: DataFrame, threshold_seconds: float = 60) -> DataFrame:
     lag = (F.unix_micros("received_at") - F.unix_micros("ts")) / 1_000_000
     late = (
         votes.where(F.col("title_id").isNotNull())
-        .select("vote_id", "title_id", F.to_date("received_at").alias("day"), lag.alias("lag"))
+        .select("vote_id", "title_id", utc_day("received_at").alias("day"), lag.alias("lag"))
         .where(F.col("lag") > threshold_seconds)
         .dropDuplicates(["vote_id"])
     )
@@ -40,7 +42,7 @@ def feed_line_quality(feed: DataFrame) -> DataFrame:
         .when(~score.try_cast("double").between(1, 10), "out_of_range")
         .otherwise("typed_votes")
     )
-    lines = feed.select(F.to_date("received_at").alias("day"), outcome.alias("outcome"))
+    lines = feed.select(utc_day("received_at").alias("day"), outcome.alias("outcome"))
     outcomes = ("typed_votes", "no_id", "unreadable_score", "out_of_range", "junk")
     return lines.groupBy("day").agg(
         F.count(F.lit(1)).alias("lines"), *[F.count_if(F.col("outcome") == name).alias(name) for name in outcomes]

@@ -51,6 +51,14 @@ def list_files(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     )
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly inside ``folder``; none if it doesn't exist."""
+    fs, hpath = _fs_and_path(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move ``source`` to ``target``; raise if the file system refuses."""
     fs, src = _fs_and_path(spark, source)
