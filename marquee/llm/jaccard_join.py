@@ -17,7 +17,8 @@ The result is the connected components of all links, not the links themselves:
    proportion to the documents and joins up groups of near copies.
 3. All pairs of nodes from *different* components that share enough prefix
    shingles are compared, so no link is lost, while the pairs inside a large
-   group of near copies are never formed.
+   group of near copies are never formed.  Parity sketches of the sets drop most
+   pairs below the threshold within the join.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from marquee.llm.columns import maybe_broadcast
 from marquee.llm.components import connected_components
 from marquee.llm.shingles import mixed, set_id, shingle_sets
-from marquee.llm.verification import similar_pairs
+from marquee.llm.verification import SKETCH_TYPE, SKETCH_WORDS, least_overlap, may_be_similar, parity_sketch, similar_pairs
 from marquee.session import shared_root
 
 WIDTH = 5
@@ -216,23 +217,25 @@ def _partners(rows: DataFrame, round_: int, percent: int) -> DataFrame:
     )
 
 
-def _remaining_pairs(rows: DataFrame, percent: int) -> DataFrame:
+def _remaining_pairs(rows: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """All pairs of nodes of different components that share enough prefix shingles.
 
     Both sizes are known here, and with them the overlap that the pair needs.
     That shortens the prefixes: ``k`` common shingles must stand among the first
     ``size - overlap + k`` of either document.
     """
-    names = ("node", "part", "size", "shared", "place")
+    rows = rows.join(maybe_broadcast(sketches, sketches.count()), "node")
+    names = ("node", "part", "size", "shared", "place", "sketch")
     left = rows.select("token", *[F.col(c).alias(f"{c}_a") for c in names])
     right = rows.select("token", *[F.col(c).alias(f"{c}_b") for c in names])
-    overlap = F.ceil((F.col("size_a") + F.col("size_b")) * percent / (100 + percent) - 1e-9)
+    overlap = least_overlap(F.col("size_a"), F.col("size_b"), percent)
     asked = F.least("shared_a", "shared_b")
     near = (
         (F.col("part_a") < F.col("part_b"))
         & _similar_sizes("size_a", "size_b", percent)
         & (F.col("place_a") <= F.col("size_a") - overlap + asked)
         & (F.col("place_b") <= F.col("size_b") - overlap + asked)
+        & may_be_similar("sketch_a", "sketch_b", F.col("size_a"), F.col("size_b"), percent)
     )
     return (
         left.join(right, (left["token"] == right["token"]) & near)
@@ -259,12 +262,15 @@ def similar_documents(
     shared_root(docs.sparkSession)
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
-    @F.arrow_udf("struct<node long, size long>")
+    @F.arrow_udf(f"struct<node long, size long, sketch {SKETCH_TYPE}>")
     def measure(texts: pa.Array) -> pa.Array:
-        rows = [{"node": set_id(s) if len(s) else None, "size": len(s)} for s in shingle_sets(texts, width)]
-        return pa.array(rows, pa.struct([("node", pa.int64()), ("size", pa.int64())]))
+        found = [(set_id(s) if len(s) else None, len(s), parity_sketch(s)) for s in shingle_sets(texts, width)]
+        words = np.array([row[2] for row in found], np.int64).reshape(-1, SKETCH_WORDS)
+        sketch = pa.StructArray.from_arrays([pa.array(w) for w in words.T], [f"w{k}" for k in range(SKETCH_WORDS)])
+        columns = [pa.array([row[0] for row in found], pa.int64()), pa.array([row[1] for row in found], pa.int64()), sketch]
+        return pa.StructArray.from_arrays(columns, ["node", "size", "sketch"])
 
-    all_members = docs.select("key", measure("text").alias("set")).select("key", "set.node", "set.size").checkpoint()
+    all_members = docs.select("key", measure("text").alias("set")).select("key", "set.*").checkpoint()
     members = all_members.where("node is not null")
     frequencies = shingle_frequencies(docs.select("text"), width)
     sizes = members.select("node", F.col("size").cast("int").alias("size")).distinct()
@@ -275,7 +281,11 @@ def similar_documents(
         rows = _labelled(rows, roots)
         if roots is not None:
             rows = _open_tokens(rows).checkpoint()
-        pairs = _partners(rows, round_, percent) if round_ < LINKING_ROUNDS else _remaining_pairs(rows, percent)
+        if round_ < LINKING_ROUNDS:
+            pairs = _partners(rows, round_, percent)
+        else:
+            sketches = rows.select("node").distinct().join(members.select("node", "sketch"), "node")
+            pairs = _remaining_pairs(rows, sketches.dropDuplicates(["node"]), percent)
         found = similar_pairs(docs, members, pairs, _document_sets(width), percent)
         roots = connected_components(found if roots is None else found.union(roots))
         rows = rows.drop("part")

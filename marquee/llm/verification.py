@@ -1,4 +1,12 @@
-"""Exact similarity of candidate pairs of shingle sets."""
+"""Exact similarity of candidate pairs of shingle sets.
+
+Most pairs that are not similar are told apart without their sets.  A parity
+sketch has one bit for every value of a small hash: whether an odd number of the
+set's shingles has that value.  A shingle that both sets hold flips the bit in both
+sketches, so two sketches differ in at most as many bits as their sets differ in
+shingles.  If they differ in more than similar sets may, the pair is dropped, and
+no similar pair ever is.
+"""
 
 from __future__ import annotations
 
@@ -6,12 +14,32 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.columns import maybe_broadcast
 
-_SCHEMA = pa.schema([("node", pa.int64()), ("size", pa.int32()), ("tokens", pa.binary())])
+SKETCH_WORDS = 8
+SKETCH_TYPE = "struct<" + ", ".join(f"w{k} long" for k in range(SKETCH_WORDS)) + ">"
+_SKETCH_BITS = np.uint64(64 * SKETCH_WORDS)
+_SCHEMA = pa.schema([("node", pa.int64()), ("tokens", pa.binary())])
+
+
+def parity_sketch(shingle_set: np.ndarray) -> np.ndarray:
+    """The parity sketch of a set as signed 64-bit words."""
+    counts = np.bincount((shingle_set % _SKETCH_BITS).astype(np.int64), minlength=int(_SKETCH_BITS))
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
+def least_overlap(size: Column, other_size: Column, percent: int) -> Column:
+    """The number of common shingles that two similar sets of these sizes have at least."""
+    return F.ceil((size + other_size) * percent / (100 + percent) - 1e-9)
+
+
+def may_be_similar(sketch: str, other: str, size: Column, other_size: Column, percent: int) -> Column:
+    """Whether two sets can be similar by their sizes and their sketches, given as column names."""
+    differ = [F.bit_count(F.col(f"{sketch}.w{k}").bitwiseXOR(F.col(f"{other}.w{k}"))) for k in range(SKETCH_WORDS)]
+    return sum(differ[1:], differ[0]) <= size + other_size - 2 * least_overlap(size, other_size, percent)
 
 
 def packed(shingle_set: np.ndarray) -> bytes:
@@ -39,27 +67,27 @@ def similar_pairs(
     their shingle sets.  Only one holder of each node is read again.
     """
     pairs = pairs.select("a", "b").distinct().checkpoint()
-    sides = pairs.select(F.col("a").alias("node"), "a", "b").union(pairs.select("b", "a", "b"))
-    nodes = sides.select("node").distinct()
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     keys = holders.join(nodes, "node").groupBy("node").agg(F.min("key").alias("key"))
     keys = keys.select(F.col("key").alias("wanted")).distinct().checkpoint()
     texts = docs.join(maybe_broadcast(keys, keys.count()), docs["key"].eqNullSafe(keys["wanted"]), "left_semi")
 
     def sets(batches):
         for batch in batches:
-            rows = [{"node": n, "size": len(s), "tokens": packed(s)} for n, s in sets_of(batch.column(0)) if len(s)]
+            rows = [{"node": n, "tokens": packed(s)} for n, s in sets_of(batch.column(0)) if len(s)]
             yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
 
     @F.arrow_udf("boolean")
-    def similar(both: pa.Array) -> pa.Array:
+    def similar(ones: pa.Array, others: pa.Array) -> pa.Array:
         found = []
-        for pair in both:
-            (n, one), (m, other) = ((side["size"], unpacked(side["tokens"])) for side in pair.as_py())
+        for one, other in zip(ones, others, strict=True):
+            one, other = unpacked(one.as_py()), unpacked(other.as_py())
             common = len(np.intersect1d(one, other, assume_unique=True))
-            found.append(100 * common >= percent * (n + m - common))
+            found.append(100 * common >= percent * (len(one) + len(other) - common))
         return pa.array(found, pa.bool_())
 
-    known = texts.select("text").mapInArrow(sets, "node long, size int, tokens binary")
-    # A node may be held several times; collect_set keeps one of its equal sets.
-    both = sides.join(known, "node").groupBy("a", "b").agg(F.collect_set(F.struct("node", "size", "tokens")).alias("both"))
-    return both.where(F.size("both") == 2).where(similar("both")).select("a", "b")
+    known = texts.select("text").mapInArrow(sets, "node long, tokens binary")
+    # Only one set of a pair travels with it; the other one is met where it lies.
+    one = known.select(F.col("node").alias("a"), F.col("tokens").alias("one"))
+    other = known.select(F.col("node").alias("b"), F.col("tokens").alias("other"))
+    return pairs.join(one, "a").join(other, "b").where(similar("one", "other")).select("a", "b").distinct()
