@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.functions.columns import is_cast_exact
+from marquee.operators import estimates
 from marquee.operators import titles as ops
 from marquee.sources.catalog import Catalogue
 
@@ -129,3 +130,9 @@ SELECT g.genre, count(*)::BIGINT AS titles, sum(r.num_votes)::BIGINT AS votes,
 FROM ({TITLE_GENRES_SQL}) g JOIN ratings r ON g.title_id = r.title_id
 GROUP BY g.genre
 """
+
+
+def estimated_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """A rating for every unrated title, estimated from titles of similar type, year, genres and cast."""
+    c = Catalogue(spark, root)
+    return estimates.estimated_ratings(c.titles, c.ratings, c.credits)
