@@ -33,7 +33,15 @@ from pyspark.sql import functions as F
 from marquee.llm.columns import maybe_broadcast
 from marquee.llm.components import connected_components
 from marquee.llm.shingles import mixed, set_id, shingle_sets
-from marquee.llm.verification import SKETCH_TYPE, SKETCH_WORDS, least_overlap, may_be_similar, parity_sketch, similar_pairs
+from marquee.llm.verification import (
+    SKETCH_TYPE,
+    SKETCH_WORDS,
+    least_overlap,
+    may_be_similar,
+    parity_sketch,
+    possible_pairs,
+    similar_pairs,
+)
 from marquee.session import shared_root
 
 WIDTH = 5
@@ -240,8 +248,14 @@ def _remaining_pairs(rows: DataFrame, sketches: DataFrame, percent: int) -> Data
     return (
         left.join(right, (left["token"] == right["token"]) & near)
         .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
-        .agg(F.count(F.lit(1)).alias("met"), F.min(asked).alias("asked"))
+        .agg(
+            F.count(F.lit(1)).alias("met"),
+            F.min(asked).alias("asked"),
+            F.first("size_a").alias("size_a"),
+            F.first("size_b").alias("size_b"),
+        )
         .where("met >= asked")
+        .select("a", "b", "size_a", "size_b")
     )
 
 
@@ -286,6 +300,7 @@ def similar_documents(
         else:
             sketches = rows.select("node").distinct().join(members.select("node", "sketch"), "node")
             pairs = _remaining_pairs(rows, sketches.dropDuplicates(["node"]), percent)
+            pairs = possible_pairs(docs, members, pairs, _document_sets(width), percent)
         found = similar_pairs(docs, members, pairs, _document_sets(width), percent)
         roots = connected_components(found if roots is None else found.union(roots))
         rows = rows.drop("part")

@@ -22,7 +22,7 @@ from marquee.llm.columns import maybe_broadcast
 SKETCH_WORDS = 8
 SKETCH_TYPE = "struct<" + ", ".join(f"w{k} long" for k in range(SKETCH_WORDS)) + ">"
 _SKETCH_BITS = np.uint64(64 * SKETCH_WORDS)
-_SCHEMA = pa.schema([("node", pa.int64()), ("tokens", pa.binary())])
+_SCHEMA = pa.schema([("node", pa.int64()), ("form", pa.binary())])
 
 
 def parity_sketch(shingle_set: np.ndarray) -> np.ndarray:
@@ -42,6 +42,20 @@ def may_be_similar(sketch: str, other: str, size: Column, other_size: Column, pe
     return sum(differ[1:], differ[0]) <= size + other_size - 2 * least_overlap(size, other_size, percent)
 
 
+def long_sketch(shingle_set: np.ndarray) -> bytes:
+    """A parity sketch with at least two bits for every shingle, and a power of two of them."""
+    bits = 1 << max(9, int(2 * len(shingle_set) - 1).bit_length())
+    counts = np.bincount((shingle_set % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def sketch_distance(one: bytes, other: bytes) -> int:
+    """The number of bits in which two sketches differ, the longer one folded to the length of the shorter."""
+    one, other = sorted((np.frombuffer(sketch, np.uint64) for sketch in (one, other)), key=len)
+    folded = np.bitwise_xor.reduce(other.reshape(-1, len(one)), axis=0)
+    return int(np.bitwise_count(one ^ folded).sum())
+
+
 def packed(shingle_set: np.ndarray) -> bytes:
     """The upper 40 bits of each shingle: enough to compare two sets."""
     return shingle_set.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
@@ -53,6 +67,56 @@ def unpacked(tokens: bytes) -> np.ndarray:
     return whole.view(">u8").reshape(-1).astype(np.uint64)
 
 
+def _with_sets(
+    docs: DataFrame,
+    holders: DataFrame,
+    pairs: DataFrame,
+    sets_of: Callable[[pa.Array], Iterator[tuple[int, np.ndarray]]],
+    form: Callable[[np.ndarray], bytes],
+) -> DataFrame:
+    """The pairs with both sets in a binary form, as ``one`` and ``other``."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    keys = holders.join(nodes, "node").groupBy("node").agg(F.min("key").alias("key"))
+    keys = keys.select(F.col("key").alias("wanted")).distinct().checkpoint()
+    texts = docs.join(maybe_broadcast(keys, keys.count()), docs["key"].eqNullSafe(keys["wanted"]), "left_semi")
+
+    def sets(batches):
+        for batch in batches:
+            rows = [{"node": n, "form": form(s)} for n, s in sets_of(batch.column(0)) if len(s)]
+            yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
+
+    known = texts.select("text").mapInArrow(sets, "node long, form binary")
+    # Only one set of a pair travels with it; the other one is met where it lies.
+    one = known.select(F.col("node").alias("a"), F.col("form").alias("one"))
+    other = known.select(F.col("node").alias("b"), F.col("form").alias("other"))
+    return pairs.join(one, "a").join(other, "b")
+
+
+def possible_pairs(
+    docs: DataFrame,
+    holders: DataFrame,
+    pairs: DataFrame,
+    sets_of: Callable[[pa.Array], Iterator[tuple[int, np.ndarray]]],
+    percent: int,
+) -> DataFrame:
+    """The pairs that sketches as long as their sets require don't rule out.
+
+    ``pairs`` has the sizes ``size_a`` and ``size_b``, too.  A sketch takes a tenth
+    of the room of its set, which pays where most pairs are not similar.
+    """
+
+    @F.arrow_udf("int")
+    def distance(ones: pa.Array, others: pa.Array) -> pa.Array:
+        both = zip(ones.to_pylist(), others.to_pylist(), strict=True)
+        return pa.array([sketch_distance(one, other) for one, other in both], pa.int32())
+
+    pairs = pairs.checkpoint()
+    size, other_size = F.col("size_a"), F.col("size_b")
+    allowed = size + other_size - 2 * least_overlap(size, other_size, percent)
+    found = _with_sets(docs, holders, pairs, sets_of, long_sketch)
+    return found.where(distance("one", "other") <= allowed).select("a", "b")
+
+
 def similar_pairs(
     docs: DataFrame,
     holders: DataFrame,
@@ -67,15 +131,6 @@ def similar_pairs(
     their shingle sets.  Only one holder of each node is read again.
     """
     pairs = pairs.select("a", "b").distinct().checkpoint()
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    keys = holders.join(nodes, "node").groupBy("node").agg(F.min("key").alias("key"))
-    keys = keys.select(F.col("key").alias("wanted")).distinct().checkpoint()
-    texts = docs.join(maybe_broadcast(keys, keys.count()), docs["key"].eqNullSafe(keys["wanted"]), "left_semi")
-
-    def sets(batches):
-        for batch in batches:
-            rows = [{"node": n, "tokens": packed(s)} for n, s in sets_of(batch.column(0)) if len(s)]
-            yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
 
     @F.arrow_udf("boolean")
     def similar(ones: pa.Array, others: pa.Array) -> pa.Array:
@@ -86,8 +141,5 @@ def similar_pairs(
             found.append(100 * common >= percent * (len(one) + len(other) - common))
         return pa.array(found, pa.bool_())
 
-    known = texts.select("text").mapInArrow(sets, "node long, tokens binary")
-    # Only one set of a pair travels with it; the other one is met where it lies.
-    one = known.select(F.col("node").alias("a"), F.col("tokens").alias("one"))
-    other = known.select(F.col("node").alias("b"), F.col("tokens").alias("other"))
-    return pairs.join(one, "a").join(other, "b").where(similar("one", "other")).select("a", "b").distinct()
+    found = _with_sets(docs, holders, pairs, sets_of, packed)
+    return found.where(similar("one", "other")).select("a", "b").distinct()
