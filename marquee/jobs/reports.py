@@ -67,9 +67,7 @@ LEFT JOIN col ON col.person_id = ids.person_id
 
 def person_pages(spark: SparkSession, root: str) -> DataFrame:
     """Profile pages of every person id named in the credits (repeats and unknown ids included)."""
-    c = Catalogue(spark, root)
-    built = profiles.person_profiles(c.people, c.credits, c.titles, c.ratings)
-    return profiles.person_pages(built, c.credits)
+    return profiles.person_pages(person_profiles(spark, root), Catalogue(spark, root).credits)
 
 
 PERSON_PAGES_SQL = f"""

@@ -29,6 +29,8 @@ from marquee.operators.ranking import global_rank, rank_within, top_k, top_k_per
 from marquee.operators.titles import title_info, zero_rating
 
 HEADER_TITLE_ID = "tconst"
+# Parts into which one person's titles are dealt.
+PARTS = 16
 
 
 
@@ -179,32 +181,45 @@ def top_titles(info: DataFrame, k: int = 3, require_rated: bool = True) -> DataF
     return distinct.select("person_id", "rank", "title_id", "title", "rating")
 
 
-def _ranked_struct_list(top: DataFrame) -> DataFrame:
-    entry = F.struct("rank", "title_id", "title", "rating")
-    return top.groupBy("person_id").agg(F.array_sort(F.collect_list(entry)).alias("top_titles"))
+def _counted_top_titles(rows: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """Per person, in one pass: ``n`` rows and ``top``, the ``k`` best distinct titles as a ranked list.
+
+    A person's titles are dealt into ``PARTS`` parts.  Each part is counted and
+    ranked on its own, so that no task gets all rows of a busy person, and hands
+    on its best titles only.
+    """
+    part = Window.partitionBy("person_id", "_part")
+    ranked = (
+        rows.withColumn("_part", F.pmod(F.xxhash64("title_id"), F.lit(PARTS)))
+        .withColumn("_n", F.count(F.lit(1)).over(part))
+        .withColumn("_place", F.dense_rank().over(part.orderBy(*top_order())))
+        .where(F.col("_place") <= k)
+        .dropDuplicates(["person_id", "_part", "_place"])
+    )
+    entry = F.struct((-F.col("rating")).alias("order"), "title_id", "title", "rating")
+    found = ranked.groupBy(*keys).agg(
+        F.sum(F.when(F.col("_place") == 1, F.col("_n"))).alias("n"),
+        F.slice(F.array_sort(F.collect_list(entry)), 1, k).alias("top"),
+    )
+    numbered = F.transform(
+        "top",
+        lambda t, i: F.struct((i + 1).cast("int").alias("rank"), *[t[c].alias(c) for c in ("title_id", "title", "rating")]),
+    )
+    return found.withColumn("top", numbered)
 
 
 def top_titles_with_count(film: DataFrame, k: int = 3) -> DataFrame:
     """Film count and the top-``k`` list for every person in the filmography."""
-    counts = film.groupBy("person_id", "name").agg(F.count(F.lit(1)).alias("film_count"))
-    lists = _ranked_struct_list(top_titles(film, k, require_rated=False))
-    return counts.join(lists, "person_id", "left").select(
-        "person_id", "name", "film_count", "top_titles"
-    )
+    found = _counted_top_titles(film, ["person_id", "name"], k)
+    return found.select("person_id", "name", F.col("n").alias("film_count"), F.col("top").alias("top_titles"))
 
 
 def top_titles_wide(info: DataFrame, k: int = 3) -> DataFrame:
     """Top titles as columns r1..rk ('title%rating'), with the credit count c."""
-    counts = info.groupBy("person_id").agg(F.count(F.lit(1)).alias("c"))
-    top = top_titles(info, k, require_rated=False).withColumn(
-        "_text", title_rating_text("title", "rating")
-    )
-    slots = top.groupBy("person_id").agg(
-        *[F.max(F.when(F.col("rank") == i, F.col("_text"))).alias(f"r{i}") for i in range(1, k + 1)]
-    )
-    return counts.join(slots, "person_id", "left").select(
-        "person_id", *[f"r{i}" for i in range(1, k + 1)], "c"
-    )
+    found = _counted_top_titles(info, ["person_id"], k)
+    slots = [F.get("top", F.lit(i)) for i in range(k)]
+    texts = [title_rating_text(slot["title"], slot["rating"]).alias(f"r{i}") for i, slot in enumerate(slots, 1)]
+    return found.select("person_id", *texts, F.col("n").alias("c"))
 
 
 def packed_top_titles(info: DataFrame, k: int = 3) -> DataFrame:
@@ -240,9 +255,13 @@ def collaborators(film: DataFrame) -> DataFrame:
 
 
 def collaborators_numbered(info: DataFrame) -> DataFrame:
-    """(person_id, i, costar_id, title_id, title): entries numbered 1..N per person."""
-    pairs = costar_pairs(info)
+    """(person_id, i, costar_id, title_id, title): entries numbered 1..N per person.
+
+    Only ids are sorted and numbered; the titles' names are added afterwards.
+    """
+    pairs = costar_pairs(info).drop("title")
     numbered = rank_within(pairs, ["person_id"], [F.col("costar_id"), F.col("title_id")], "i")
+    numbered = numbered.join(info.select("title_id", "title").distinct(), "title_id")
     return numbered.select("person_id", "i", "costar_id", "title_id", "title")
 
 

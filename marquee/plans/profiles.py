@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.columns import PACK_SEP, life_status, title_rating_text
 from marquee.operators.cast import cast_credits, costar_pairs, credit_counts, credit_info, top_titles
-from marquee.sources.tables import write_keyed
+from marquee.sources.tables import lookup, write_keyed
 
 
 def person_profiles(people: DataFrame, credits: DataFrame, titles: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -60,8 +60,8 @@ def store_profiles(profiles: DataFrame, path: str) -> DataFrame:
 
 
 def person_pages(profiles: DataFrame, person_ids: DataFrame) -> DataFrame:
-    """Page rows for the requested ids that have a profile."""
-    wanted = profiles.join(person_ids.select("person_id"), "person_id", "left_semi")
+    """Page rows for the requested ids that have a profile, read from the stored ``profiles``."""
+    wanted = lookup(profiles, person_ids, "person_id")
     name = wanted.select(
         "person_id", F.lit("name").alias("section"), F.lit(1).alias("rank"), F.col("name").alias("value")
     )

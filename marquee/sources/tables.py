@@ -62,6 +62,9 @@ RATING_DUMP_SCHEMA = T.StructType(
     ]
 )
 
+# Up to so many keys, each is tested on its own against the statistics of row groups.
+FEW_KEYS = 10
+
 VOTE_COUNTER_COLUMNS = [f"vote_{s}" for s in range(1, 11)]
 
 
@@ -75,11 +78,13 @@ def write_keyed(df: DataFrame, path: str, key: str, partitions: int | None = Non
     """Store ``df`` range-partitioned and sorted on ``key``; return the stored table.
 
     Without an explicit ``partitions`` adaptive execution sizes the ranges
-    from the data, so small tables do not end up as many tiny files.
+    from the data, so small tables do not end up as many tiny files.  Bloom
+    filters of the key let lookups of single keys skip most row groups.
     """
     spark = df.sparkSession
     ranged = df.repartitionByRange(partitions, key) if partitions else df.repartitionByRange(key)
-    ranged.sortWithinPartitions(key).write.mode("errorifexists").parquet(path)
+    writer = ranged.sortWithinPartitions(key).write.mode("errorifexists")
+    writer.option(f"parquet.bloom.filter.enabled#{key}", "true").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -120,12 +125,14 @@ def scan_columns(spark: SparkSession, path: str, columns: Sequence[str]) -> Data
 def lookup(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Stored rows whose ``key`` is in ``keys`` (any size; repeats and unknown keys allowed).
 
-    A left semi join returns each stored row at most once.  When the key set is
-    small, adaptive execution broadcasts it after measuring it.  Stored tables
-    are sorted by key, so the range of the wanted keys lets the scan skip files
-    and row groups outside it.
+    A few keys become a filter of the scan, which reads only row groups whose
+    range and Bloom filter admit one of them.  More keys go through a left semi
+    join, which returns each stored row at most once, within the keys' range.
     """
-    wanted = keys.select(key)
+    wanted = keys.select(key).dropna()
+    few = [row[0] for row in wanted.distinct().limit(FEW_KEYS + 1).collect()]
+    if len(few) <= FEW_KEYS:
+        return table.where(F.col(key).isin(few))
     low, high = wanted.agg(F.min(key), F.max(key)).first()
     return table.where(F.col(key).between(low, high)).join(wanted, key, "left_semi")
 

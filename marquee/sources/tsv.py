@@ -11,9 +11,10 @@ becomes null instead of failing the job.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,24 +26,29 @@ NULL_MARKER = "\\N"
 FIELD_SEP = "\t"
 
 
+@F.arrow_udf(T.BooleanType())
+def _opens_file(files_begun: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Whether a line is the first of its file, from the file's number where a piece begins at byte 0, else null.
+
+    A task reads its pieces of files one after the other, so the number changes at a file's first line.
+    """
+    last = pa.scalar(None, pa.int64())
+    for begun in files_begun:
+        before = pa.concat_arrays([pa.array([last.as_py()], pa.int64()), begun])[: len(begun)]
+        same = pc.fill_null(pc.equal(begun, before), False)
+        yield pc.and_(pc.is_valid(begun), pc.invert(same))
+        last = begun[-1] if len(begun) else last
+
+
 def _without_headers(lines: DataFrame) -> DataFrame:
     """Drop the first line of every file; an equal line further down stays.
 
-    A task reads its pieces of files one after the other, so the first line of
-    a file is the one where a piece begins that starts at byte 0.
+    The lines stay in the JVM: only a number per line passes through Python.
     """
-
-    def keep(batches):
-        last = None
-        for batch in batches:
-            pieces = list(zip(batch.column("file").to_pylist(), batch.column("start").to_pylist(), strict=True))
-            before = [last, *pieces[:-1]]
-            wanted = [piece == previous or piece[1] > 0 for piece, previous in zip(pieces, before, strict=True)]
-            last = pieces[-1] if pieces else last
-            yield batch.select(["_line"]).filter(pa.array(wanted, pa.bool_()))
-
-    placed = lines.select("_line", "_metadata.file_path", "_metadata.file_block_start")
-    return placed.toDF("_line", "file", "start").mapInArrow(keep, "_line string")
+    begun = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path"))
+    # Not deterministic: it depends on the order of lines, so no filter may run before it.
+    marked = lines.select("_line", _opens_file.asNondeterministic()(begun).alias("_opens"))
+    return marked.where("not _opens").select("_line")
 
 
 def read_lines(spark: SparkSession, path: str | Sequence[str], header: bool = True, **options) -> DataFrame:
