@@ -86,10 +86,10 @@ def _with_sets(
             yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
 
     known = texts.select("text").mapInArrow(sets, "node long, form binary")
-    # Only one set of a pair travels with it; the other one is met where it lies.
+    # One set of a pair travels with it, once; the other one is met where it lies.
     one = known.select(F.col("node").alias("a"), F.col("form").alias("one"))
     other = known.select(F.col("node").alias("b"), F.col("form").alias("other"))
-    return pairs.join(one, "a").join(other, "b")
+    return one.join(maybe_broadcast(pairs, pairs.count()), "a").join(other, "b")
 
 
 def possible_pairs(
