@@ -9,7 +9,7 @@ To find near copies without comparing all documents, the values are cut into
 bands.  Documents with an equal band meet in a join.  Each is first compared with
 the centre of most of its bands, which joins up a group of thousands of copies at
 the cost of one comparison per document.  Bands that still hold several groups are
-then compared with a few of their documents, small bands in full.  Parity sketches
+then compared with a few of their documents, and what is left of them in full.  Parity sketches
 drop most pairs below the threshold; the exact Jaccard similarity of the shingle
 sets decides about the others.
 """
@@ -153,11 +153,13 @@ def _led_pairs(rows: DataFrame, nodes: DataFrame, round_: int, percent: int) ->
     """Nodes of different groups, at least one of them a leader of the band in which they meet.
 
     A band of up to ``LEADERS`` nodes is compared in full, a larger one with about as many of its nodes.
+    After ``ROUNDS`` rounds every node is a leader, so no two groups of a band stay uncompared.
     """
     known = rows.join(nodes.select("node", "size", "sketch"), "node")
     drawn = F.pmod(F.xxhash64("node", F.lit(round_)), F.col("n")) < LEADERS
-    led = known.where(drawn).select("band", *[F.col(c).alias(f"{c}_b") for c in ("node", "part", "size", "sketch")])
-    near = (F.col("part") != F.col("part_b")) & _possible("size", "size_b", "sketch", "sketch_b", percent)
+    led = (known.where(drawn) if round_ <= ROUNDS else known).select("band", *[F.col(c).alias(f"{c}_b") for c in ("node", "part", "size", "sketch")])
+    apart = F.col("part") != F.col("part_b") if round_ <= ROUNDS else F.col("part") < F.col("part_b")
+    near = apart & _possible("size", "size_b", "sketch", "sketch_b", percent)
     pairs = known.join(led, (known["band"] == led["band"]) & near)
     return pairs.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b"))
 
@@ -185,7 +187,7 @@ def near_copies(
     rows = rows.join(maybe_broadcast(held, held.count()), "band").checkpoint()
 
     roots = None
-    for round_ in range(ROUNDS + 1):
+    for round_ in range(ROUNDS + 2):
         if round_:
             rows = rows.select("band", "node", "n")
             if roots is not None:

@@ -49,3 +49,17 @@ def test_very_long_copies(spark):
 def test_tables_without_copies(spark):
     assert fingerprints.near_copies(table(spark, {})).isEmpty()
     assert fingerprints.near_copies(table(spark, {1: "a b", 2: "c d", 3: None})).isEmpty()
+
+
+def test_near_copies_that_meet_only_in_crowded_bands_are_found(spark):
+    # Made-up texts: all share 840 shingles, just too few to be near copies, and those of a pair 880.
+    def words(name, n):
+        return [f"{name}x{k}" for k in range(n)]
+
+    texts = [
+        (2 * pair + half, " ".join(words("all", 844) + words(f"pair{pair}", 40) + words(f"own{pair}y{half}", 116)))
+        for pair in range(60)
+        for half in range(2)
+    ]
+    found = fingerprints.near_copies(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(key, key - key % 2) for key in range(120)]
