@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.jobs.votes import PARSED_FEED_LINES_SQL, VALID_VOTES_SQL
 from marquee.plans import feed
-from marquee.sources.catalog import read_table, read_table_stream
+from marquee.sources.catalog import REPLAY_BYTES_PER_TRIGGER, read_table, read_table_stream
 from marquee.sources.tsv import read_vote_log
 from marquee.streaming import counters, outputs, runner, trends, views
 from marquee.streaming import votes as live
@@ -31,6 +31,11 @@ def _votes(spark: SparkSession, root: str) -> DataFrame:
     return read_table_stream(spark, root, "votes")
 
 
+def _votes_to_count(spark: SparkSession, root: str) -> DataFrame:
+    """Valid votes in micro-batches of a bounded size."""
+    return live.valid_votes(read_table_stream(spark, root, "votes", bytes_per_trigger=REPLAY_BYTES_PER_TRIGGER))
+
+
 def _enriched(spark: SparkSession, root: str) -> DataFrame:
     return live.enrich(_votes(spark, root), read_table(spark, root, "titles"))
 
@@ -122,7 +127,7 @@ def sliding_means(spark: SparkSession, root: str) -> DataFrame:
     The stream keeps one 60 s pane per title; windows are assembled from five
     panes when read.
     """
-    panes = live.pane_totals(live.valid_votes(_votes(spark, root)), MEAN_SLIDE)
+    panes = live.pane_totals(_votes_to_count(spark, root), MEAN_SLIDE)
     table = outputs.materialize(spark, "vote_panes", panes, ["pane_start", "title_id"])
     return views.sliding_from_panes(table, MEAN_WINDOW, MEAN_SLIDE)
 
@@ -170,7 +175,7 @@ SELECT window_start, window_end, CAST(rank AS INTEGER) AS rank, title_id, title,
 
 def tumbling_counts(spark: SparkSession, root: str) -> DataFrame:
     """Live votes per title in each 360 s tumbling window."""
-    counts = live.tumbling_counts(live.valid_votes(_votes(spark, root)), COUNT_WINDOW)
+    counts = live.tumbling_counts(_votes_to_count(spark, root), COUNT_WINDOW)
     return outputs.materialize(spark, "tumbling_counts", counts, ["window_start", "title_id"])
 
 
@@ -202,7 +207,7 @@ SELECT window_start, window_end, title_id, title, n, prev FROM (
 
 def trending_adjacent(spark: SparkSession, root: str) -> DataFrame:
     """Catalogued titles whose window count beats the directly preceding window."""
-    pairs = live.adjacent_window_counts(live.valid_votes(_votes(spark, root)), COUNT_WINDOW)
+    pairs = live.adjacent_window_counts(_votes_to_count(spark, root), COUNT_WINDOW)
     table = outputs.materialize(spark, "adjacent_counts", pairs, ["window_start", "title_id"])
     known = views.known_titles(table.where(F.col("n") > F.col("prev")), read_table(spark, root, "titles"))
     return known.select("window_start", "window_end", "title_id", "title", "n", "prev")

@@ -163,3 +163,17 @@ def test_tables_stored_as_folders_stream_too(spark, sf001):
     runner.wait(query)
     assert len(query.recentProgress) >= 4
     _same(runner.latest_rows(spark, run.out, KEYS, counts), live.tumbling_counts(live.valid_votes(votes), 360))
+
+
+def test_replays_that_count_take_a_bounded_number_of_bytes_at_once(spark, sf001):
+    from marquee.sources.catalog import read_table_stream
+
+    root = work_dir(spark, "large_tables")
+    votes = read_table(spark, sf001, "votes")
+    votes.repartition(4).write.parquet(f"{root}/votes.parquet")
+    stream = read_table_stream(spark, root, "votes", bytes_per_trigger=1)
+    run = RunFolders(f"{root}/out", f"{root}/checkpoint")
+    counts = live.tumbling_counts(live.valid_votes(stream), 360)
+    query = runner.wait(runner.upsert_batches(counts, run.out, run.checkpoint))
+    assert len(query.recentProgress) >= 4
+    _same(runner.latest_rows(spark, run.out, KEYS, counts), live.tumbling_counts(live.valid_votes(votes), 360))
