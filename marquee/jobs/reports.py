@@ -30,7 +30,7 @@ from marquee.operators.cast import cast_credits, filmography
 from marquee.plans import monitor, profiles, report
 from marquee.plans.refresh import read_published_ratings, refresh_and_publish
 from marquee.session import work_dir
-from marquee.sources.catalog import Catalogue, read_table_stream
+from marquee.sources.catalog import REPLAY_BYTES_PER_TRIGGER, Catalogue, read_table_stream
 from marquee.streaming import runner
 from marquee.streaming.outputs import RunFolders, write_log_stream
 from marquee.streaming.votes import known_votes
@@ -136,8 +136,9 @@ def stream_vote_monitor(spark: SparkSession, root: str) -> DataFrame:
     """
     c = Catalogue(spark, root)
     folders = monitor.MonitorFolders.under(work_dir(spark, "vote_monitor"))
-    votes = read_table_stream(spark, root, "votes")
-    runner.wait_all(monitor.start_vote_monitor(votes, c.titles, folders))
+    votes = read_table_stream(spark, root, "votes", bytes_per_trigger=REPLAY_BYTES_PER_TRIGGER)
+    log_votes = read_table_stream(spark, root, "votes")
+    runner.wait_all(monitor.start_vote_monitor(votes, c.titles, folders, log_votes=log_votes))
     log, top, trending = monitor.read_vote_monitor(spark, votes, c.titles, folders)
 
     def rows(output: str, df: DataFrame, value: str, **known: str) -> DataFrame:

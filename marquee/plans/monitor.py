@@ -44,18 +44,20 @@ def start_vote_monitor(
     mean_slide: int = 60,
     count_window: int = 360,
     log_writers: int = 1,
+    log_votes: DataFrame | None = None,
 ) -> list[StreamingQuery]:
     """Start the three monitor queries on one vote stream.
 
     ``log_writers`` tasks share the votes of each log window.  The default suits
     replays of long histories; a live job, whose batches cover one or two
-    windows, sets it to its number of cores.
+    windows, sets it to its number of cores.  ``log_votes`` is the same stream
+    in larger micro-batches, for replays: each one writes a file per window.
     """
     valid = live.valid_votes(votes)
     panes = live.pane_totals(valid, mean_slide, lateness)
     counts = live.tumbling_counts(valid, count_window, lateness)
     return [
-        start_log_stream(live.known_votes(votes, titles), folders.log, log_window, trigger, log_writers),
+        start_log_stream(live.known_votes(votes if log_votes is None else log_votes, titles), folders.log, log_window, trigger, log_writers),
         runner.upsert_batches(panes, folders.panes.out, folders.panes.checkpoint, trigger),
         runner.upsert_batches(counts, folders.counts.out, folders.counts.checkpoint, trigger),
     ]
