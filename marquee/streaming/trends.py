@@ -18,6 +18,7 @@ windows that far behind the title's newest are left out and counted in ``late``
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -40,12 +41,13 @@ def _advance(
     first_open = max(counts) - open_windows if counts and open_windows is not None else None
     changed = set()
     for batch in batches:
-        for window, n in batch.groupby("window").size().items():
+        # Plain counting: most titles have few votes, and a pandas grouping costs more than they do.
+        for window, n in Counter(batch["window"].tolist()).items():
             if first_open is not None and window < first_open:
-                late += int(n)
+                late += n
                 continue
-            counts[int(window)] = counts.get(int(window), 0) + int(n)
-            changed.add(int(window))
+            counts[window] = counts.get(window, 0) + n
+            changed.add(window)
     # Without a counted vote the newest window is emitted, for its number of late votes.
     changed = changed or {max(counts)}
     rows, before = [], None
