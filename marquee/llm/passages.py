@@ -4,17 +4,20 @@ Line breaks do not mark where a pasted passage begins, so texts are cut by
 content: a paragraph starts at a word whose hash is the smallest among its
 neighbours.  The same passage is then cut at the same words wherever it stands.
 
-Equal paragraphs share a hash.  Nearly equal short ones differ at their ends only,
-since a changed word inside changes too many of their shingles.  They are equal
-once a few shingles are trimmed off, so every paragraph is looked up by its
-trimmed forms, which misses no pair however frequent its shingles are.  Long
-paragraphs and those that repeat a word can differ inside.  They are found by
-MinHash banding, too: the number of bands is the smallest that finds a pair at
-the similarity threshold with the wanted recall, and paragraphs that collide in
-a band are compared with one of them by the exact Jaccard similarity of their
-word shingles.  Connected components cluster what is similar.  Clustered
-paragraphs that follow each other in several documents make up a passage, and
-all but the first holder of each paragraph are told to remove it.
+Equal paragraphs share a hash.  Similar ones are found by MinHash banding: the
+least hashes of a paragraph's word shingles are its bands.  It has as many as it
+takes for two similar paragraphs to share one for certain, so no pair is missed.
+
+Paragraphs that meet in a band are compared by the exact Jaccard similarity of
+their shingles, but not all with all, since a frequent phrase fills a band with
+strangers.  Short paragraphs that are similar differ at their ends only: a
+changed word inside changes too many of their shingles.  They are equal once a few
+shingles are trimmed off, so those with a trimmed form in common are compared with
+one of them.  Long paragraphs and those that repeat a word can differ inside, too.
+They are compared with one paragraph of their first bands, and where a band
+still holds several groups, in full.  Connected components cluster what is
+similar.  Clustered paragraphs that follow each other in several documents make
+up a passage, and all but the first holder of each paragraph are told to remove it.
 """
 
 from __future__ import annotations
@@ -31,8 +34,8 @@ from pyspark.sql import functions as F
 from marquee.llm.columns import WORD, maybe_broadcast
 from marquee.llm.components import connected_components
 from marquee.llm.shingles import mixed, shingles, text_blocks, word_hashes
-from marquee.llm.verification import similar_pairs
-from marquee.session import shared_root
+from marquee.session import shared_root, work_dir
+from marquee.sources import files
 
 WIDTH = 5
 PERCENT = 75
@@ -40,7 +43,7 @@ RECALL = 0.98
 REACH = 4
 MIN_WORDS = 20
 MAX_GAP = 25
-# Longer paragraphs have too many trimmed forms; bands find them.
+# Longer paragraphs have too many trimmed forms; they are compared like those that differ inside.
 MAX_TRIMMED = 40
 _HIGHEST = np.uint64(2**64 - 1)
 _STEP = np.uint64(0x2545F4914F6CDD1D)
@@ -51,22 +54,25 @@ def tuned_bands(percent: int, recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - percent / 100))
 
 
-def paragraph_starts(hashes: np.ndarray) -> np.ndarray:
-    """First words of the paragraphs of a text: its beginning, and words smaller than their neighbours."""
-    n = len(hashes)
-    if n <= REACH:
-        return np.zeros(min(n, 1), np.int64)
-    edge = np.full(REACH, _HIGHEST)
-    near = np.lib.stride_tricks.sliding_window_view(np.concatenate([edge, hashes, edge]), REACH)
+def paragraph_starts(hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """First words of the paragraphs of texts: their beginnings, and words smaller than their neighbours.
+
+    ``firsts`` has the first word of each text and the number of all words.
+    """
+    # Texts stand apart, so that words of different ones are no neighbours.
+    place = np.arange(len(hashes)) + REACH * np.repeat(np.arange(1, len(firsts)), np.diff(firsts))
+    apart = np.full(len(hashes) + REACH * len(firsts), _HIGHEST)
+    apart[place] = hashes
+    before, behind = (np.minimum.reduce([apart[place + side * k] for k in range(1, REACH + 1)]) for side in (-1, 1))
     # The first of equal words counts, so that a repeated word does not cut everywhere.
-    lowest = (near[:n].min(axis=1) > hashes) & (near[REACH + 1 :].min(axis=1) >= hashes)
-    lowest[0] = True
+    lowest = (before > hashes) & (behind >= hashes)
+    lowest[firsts[firsts < len(hashes)]] = True
     return np.flatnonzero(lowest)
 
 
-def paragraphs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, lengths and hashes of the paragraphs with at least a shingle's words."""
-    starts = paragraph_starts(hashes)
+def paragraphs(hashes: np.ndarray, firsts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, lengths and hashes of the paragraphs with at least a shingle's words, in one text or several."""
+    starts = paragraph_starts(hashes, np.array([0, len(hashes)]) if firsts is None else firsts)
     sizes = np.diff(np.append(starts, len(hashes)))
     if not len(starts):
         return starts, sizes, hashes
@@ -76,32 +82,32 @@ def paragraphs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts[long], sizes[long], ids[long]
 
 
-def band_values(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, bands: int) -> np.ndarray:
-    """The MinHash value of each paragraph (row) in each band (column)."""
-    found = np.empty((len(starts), bands), np.uint64)
-    if not len(starts):
-        return found
-    grams = shingles(hashes, WIDTH)
-    inside = np.zeros(len(grams) + 1, np.int64)
-    np.add.at(inside, starts, 1)
-    np.add.at(inside, starts + sizes - WIDTH + 1, -1)
-    outside = np.cumsum(inside)[:-1] == 0
-    for band in range(bands):
-        values = mixed(grams + np.uint64(band + 1) * _STEP)
-        values[outside] = _HIGHEST
-        found[:, band] = mixed(np.minimum.reduceat(values, starts) + np.uint64(band))
-    return found
-
-
-def with_repeats(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Whether a value occurs twice in each of the given stretches."""
+def _stretches(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of its stretch and the place of every value in the given stretches."""
     stretch = np.repeat(np.arange(len(starts)), sizes)
-    place = np.arange(len(stretch)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(starts, sizes)
-    order = np.lexsort((values[place], stretch))
-    again = (np.diff(values[place][order]) == 0) & (np.diff(stretch[order]) == 0)
-    found = np.zeros(len(starts), bool)
-    found[stretch[order][1:][again]] = True
-    return found
+    return stretch, np.arange(len(stretch)) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+def distinct_values(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values of each of the given stretches in rising order, and how many each one has."""
+    stretch, place = _stretches(starts, sizes)
+    found = values[place]
+    order = np.lexsort((found, stretch))
+    found, stretch = found[order], stretch[order]
+    new = np.ones(len(found), bool)
+    new[1:] = (np.diff(stretch) != 0) | (found[1:] != found[:-1])
+    return found[new], np.bincount(stretch[new], minlength=len(starts))
+
+
+def least_values(grams: np.ndarray, starts: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bands of paragraphs, one after the other, and the number of them that each paragraph has.
+
+    Similar sets have all but a few shingles in common.  The least common one so
+    has only a few before it in either set, and is among this many least ones of both.
+    """
+    found, n = distinct_values(grams, starts, counts)
+    bands = n + (-percent * n) // 100 + 1
+    return found[_stretches(np.cumsum(n) - n, bands)[1]], bands
 
 
 def trimmed_forms(grams: np.ndarray, starts: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
@@ -120,93 +126,122 @@ def trimmed_forms(grams: np.ndarray, starts: np.ndarray, counts: np.ndarray, per
     return row, mixed(sums[first + left] - sums[first] + left.astype(np.uint64)), left
 
 
-def _texts(column: pa.Array) -> Iterator[np.ndarray]:
-    """The word hashes of each text."""
+def _blocks(column: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    """Word hashes, first words of the texts, and the paragraphs of some texts at a time."""
     for data, bounds in text_blocks(column):
         hashes, firsts = word_hashes(data, bounds)
-        yield from (hashes[firsts[k] : firsts[k + 1]] for k in range(len(bounds) - 1))
+        yield hashes, firsts, *paragraphs(hashes, firsts)
 
 
-def paragraph_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
-    """Hash and distinct shingles of every paragraph."""
-    for hashes in _texts(column):
-        for start, size, node in zip(*paragraphs(hashes), strict=True):
-            yield int(node.astype(np.int64)), np.unique(shingles(hashes[start : start + size], WIDTH))
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(values.astype(np.int64)))
 
 
-def _paragraph_rows(docs: DataFrame) -> DataFrame:
-    """One row per paragraph: ``key``, ``start``, ``size`` and ``node``, its hash."""
+def _paragraph_rows(docs: DataFrame, percent: int) -> DataFrame:
+    """One row per paragraph: ``key``, ``start``, ``size``, ``node``, its hash, and ``bands``."""
 
-    @F.arrow_udf("array<struct<start int, size int, node long>>")
+    @F.arrow_udf("array<struct<start int, size int, node long, bands array<long>>>")
     def cut(texts: pa.Array) -> pa.Array:
-        parts = [paragraphs(hashes) for hashes in _texts(texts)]
-        ends = np.cumsum([0, *(len(starts) for starts, _, _ in parts)])
-        starts, sizes, nodes = (np.concatenate(column) for column in zip(*parts, strict=True)) if parts else ([], [], [])
-        fields = [pa.array(starts, pa.int32()), pa.array(sizes, pa.int32()), pa.array(np.asarray(nodes).astype(np.int64))]
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, ["start", "size", "node"]))
+        parts, held = [], [np.zeros(0, np.int64)]
+        for hashes, firsts, starts, sizes, nodes in _blocks(texts):
+            text = np.searchsorted(firsts, starts, "right") - 1
+            held.append(np.bincount(text, minlength=len(firsts) - 1))
+            values, bands = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+            if len(starts):
+                values, bands = least_values(shingles(hashes, WIDTH), starts, sizes - WIDTH + 1, percent)
+            fields = [pa.array(starts - firsts[text], pa.int32()), pa.array(sizes, pa.int32()), pa.array(nodes.astype(np.int64))]
+            parts.append(pa.StructArray.from_arrays([*fields, _lists(values, bands)], ["start", "size", "node", "bands"]))
+        ends = pa.array(np.cumsum([0, *np.concatenate(held)]), pa.int32())
+        kind = pa.struct([("start", pa.int32()), ("size", pa.int32()), ("node", pa.int64()), ("bands", pa.list_(pa.int64()))])
+        return pa.ListArray.from_arrays(ends, pa.concat_arrays(parts) if parts else pa.array([], kind))
 
     return docs.select("key", F.inline(cut("text")))
 
 
-def lookups(hashes: np.ndarray, bands: int, percent: int) -> tuple[np.ndarray, ...]:
-    """Hash, paragraph, its number of shingles and ``left``, of the trimmed forms and bands of a text's paragraphs.
+def _paragraph_sets(docs: DataFrame, percent: int) -> DataFrame:
+    """``node``, ``n``, the number of different shingles, ``inside`` and ``grams``, the shingles in their order.
 
-    ``left`` is the number of shingles of a trimmed form and 0 for a band.
+    ``inside`` says whether a paragraph can be similar to one that differs from it inside.
     """
-    starts, sizes, nodes = paragraphs(hashes)
-    if not len(starts):
-        return nodes, nodes, sizes, sizes
-    counts = sizes - WIDTH + 1
-    grams = shingles(hashes, WIDTH)
-    short = np.flatnonzero((counts <= MAX_TRIMMED) & ~with_repeats(grams, starts, counts))
-    row, forms, left = trimmed_forms(grams, starts[short], counts[short], percent)
-    # Paragraphs without a repeated word that differ inside differ in as many shingles as a word has neighbours, at least.
-    inside = np.flatnonzero((counts * (100 - percent) >= (WIDTH - 1) * percent) | with_repeats(hashes, starts, sizes))
-    values = band_values(hashes, starts[inside], sizes[inside], bands).reshape(-1)
-    row = np.concatenate([short[row], np.repeat(inside, bands)])
-    return np.concatenate([forms, values]), nodes[row], counts[row], np.concatenate([left, np.zeros(len(values), np.int64)])
-
-
-def _lookup_rows(docs: DataFrame, bands: int, percent: int) -> DataFrame:
-    """The lookups of every different paragraph that a task meets: ``form``, ``node``, ``n`` and ``left``."""
 
     def rows(batches):
-        seen: set[int] = set()
         for batch in batches:
-            found = []
-            for hashes in _texts(batch.column(0)):
-                forms, nodes, counts, left = lookups(hashes, bands, percent)
-                new = np.array([node not in seen for node in nodes.tolist()], bool)
-                seen.update(nodes.tolist())
-                found.append((forms[new].astype(np.int64), nodes[new].astype(np.int64), counts[new], left[new]))
-            if not found:
-                continue
-            columns = [np.concatenate(part) for part in zip(*found, strict=True)]
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
-            arrays = [pa.array(c.astype(k.to_pandas_dtype()), k) for c, k in zip(columns, kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays(arrays, ["form", "node", "n", "left"])
-
-    return docs.select("text").mapInArrow(rows, "form long, node long, n int, left int")
-
-
-def _near_clusters(docs: DataFrame, bands: int, percent: int) -> DataFrame:
-    """``node`` and ``root`` of different but similar paragraphs."""
-    rows = _lookup_rows(docs, bands, percent)
+            for hashes, _, starts, sizes, nodes in _blocks(batch.column(0)):
+                if not len(starts):
+                    continue
+                nodes, first = np.unique(nodes, return_index=True)
+                starts, sizes = starts[first], sizes[first]
+                grams, counts = shingles(hashes, WIDTH), sizes - WIDTH + 1
+                n = distinct_values(grams, starts, counts)[1]
+                repeats = distinct_values(hashes, starts, sizes)[1] < sizes
+                # Without a repeated word, a difference inside takes as many shingles as a word has neighbours, at least.
+                inside = repeats | (n * (100 - percent) >= (WIDTH - 1) * percent)
+                columns = [pa.array(nodes.astype(np.int64)), pa.array(n, pa.int32()), pa.array(inside)]
+                columns.append(_lists(grams[_stretches(starts, counts)[1]], counts))
+                yield pa.RecordBatch.from_arrays(columns, ["node", "n", "inside", "grams"])
+
+    return docs.select("text").mapInArrow(rows, "node long, n int, inside boolean, grams array<long>")
+
+
+def _alike_at_heart(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` and ``b`` of paragraphs that are similar since they have a trimmed form in common."""
+
+    def forms(batches):
+        for batch in batches:
+            grams = batch.column(2)
+            ends = grams.offsets.to_numpy()
+            values = grams.values.to_numpy().view(np.uint64)
+            row, found, left = trimmed_forms(values, ends[:-1].astype(np.int64), np.diff(ends).astype(np.int64), percent)
+            columns = [pa.array(found.astype(np.int64)), batch.column(0).take(row), batch.column(1).take(row), pa.array(left, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, ["form", "node", "n", "left"])
+
+    short = sets.where((F.size("grams") == F.col("n")) & (F.col("n") <= MAX_TRIMMED)).select("node", "n", "grams")
+    rows = short.mapInArrow(forms, "form long, node long, n int, left int")
     # What is similar to any paragraph of the same trimmed form is similar to the shortest one.
     met = rows.groupBy("form").agg(
         F.min_by("node", "n").alias("low"), F.min("n").alias("n_low"), F.min("node").alias("_a"), F.max("node").alias("_b")
     )
     met = met.where("_a != _b").select("form", "low", "n_low").checkpoint()
-    pairs = rows.join(maybe_broadcast(met, met.count()), "form").where("node != low")
     alike = F.col("left") * 100 >= (F.col("n") + F.col("n_low") - F.col("left")) * percent
-    pairs = pairs.where((F.col("left") == 0) | alike)
-    pairs = pairs.groupBy(F.least("low", "node").alias("a"), F.greatest("low", "node").alias("b")).agg(F.max("left").alias("left"))
-    pairs = pairs.checkpoint()
-    open_pairs = pairs.where("left = 0").select("a", "b")
-    nodes = open_pairs.select(F.col("a").alias("node")).union(open_pairs.select("b")).distinct().checkpoint()
-    holders = _paragraph_rows(docs).join(maybe_broadcast(nodes, nodes.count()), "node").select("node", "key")
-    found = similar_pairs(docs, holders, open_pairs, paragraph_sets, percent)
-    return connected_components(found.union(pairs.where("left > 0").select("a", "b")))
+    pairs = rows.join(maybe_broadcast(met, met.count()), "form").where((F.col("node") != F.col("low")) & alike)
+    return pairs.select(F.col("low").alias("a"), F.col("node").alias("b")).distinct()
+
+
+def _alike(percent: int) -> Column:
+    """Whether the shingles ``grams`` and ``grams_b`` are similar, of which ``n`` and ``n_b`` are different."""
+    sizes = F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent
+    common = F.size(F.array_intersect("grams", "grams_b"))
+    return sizes & (common * 100 >= (F.col("n") + F.col("n_b") - common) * percent)
+
+
+def _near_clusters(docs: DataFrame, bands: int, percent: int, rows: DataFrame | None = None) -> DataFrame:
+    """``node`` and ``root`` of different but similar paragraphs.
+
+    ``rows`` are the paragraphs of ``docs``, if they are at hand.
+    """
+    rows = _paragraph_rows(docs, percent) if rows is None else rows
+    rows = rows.select("node", F.posexplode("bands").alias("rank", "band"))
+    met = rows.groupBy("band").agg(F.min("node").alias("_a"), F.max("node").alias("_b")).where("_a != _b").select("band").checkpoint()
+    rows = rows.join(maybe_broadcast(met, met.count()), "band").distinct().checkpoint()
+    nodes = rows.select("node").distinct().checkpoint()
+    sets = _paragraph_sets(docs, percent).join(maybe_broadcast(nodes, nodes.count()), "node")
+    sets = sets.dropDuplicates(["node"]).checkpoint()
+    links = _alike_at_heart(sets, percent)
+
+    rows = rows.join(sets.where("inside").drop("inside"), "node")
+    first = rows.where(F.col("rank") < bands)
+    chosen = first.groupBy("band").agg(F.min(F.struct("node", "n", "grams")).alias("one"))
+    chosen = chosen.select("band", *[F.col(f"one.{name}").alias(f"{name}_b") for name in ("node", "n", "grams")])
+    pairs = first.join(chosen, "band").where((F.col("node") != F.col("node_b")) & _alike(percent))
+    roots = connected_components(links.union(pairs.select("node", "node_b")))
+
+    rows = rows.join(maybe_broadcast(roots, roots.count()), "node", "left").withColumn("part", F.coalesce("root", "node"))
+    apart = rows.groupBy("band").agg(F.min("part").alias("_a"), F.max("part").alias("_b")).where("_a != _b").select("band")
+    rows = rows.join(apart, "band", "left_semi").select("band", "node", "part", "n", "grams").checkpoint()
+    others = rows.select("band", *[F.col(name).alias(f"{name}_b") for name in ("node", "part", "n", "grams")])
+    near = (F.col("part") < F.col("part_b")) & _alike(percent)
+    pairs = rows.join(others, (rows["band"] == others["band"]) & near).select("node", "node_b").distinct().checkpoint()
+    return roots if pairs.isEmpty() else connected_components(pairs.union(roots))
 
 
 def _long_enough(found: DataFrame, min_words: int) -> DataFrame:
@@ -291,20 +326,28 @@ def repeated_passages(
     stays.  The outermost words of a passage may be left out, up to one
     paragraph on either side.
 
+    ``recall`` sets how many bands are looked through before the rest is compared
+    in full: it changes the time that this takes and not what is found.
+
     Null and empty texts have no passages.  Rows without a key are ignored, and
     rows with the same key count as one document, so they do not repeat each
     other.  Other columns of ``docs`` are not used.
     """
-    shared_root(docs.sparkSession)
+    spark = docs.sparkSession
+    shared_root(spark)
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key is not null")
-    near = _near_clusters(docs, tuned_bands(percent, recall), percent)
+    folder = work_dir(spark, "paragraphs")
+    _paragraph_rows(docs, percent).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    near = _near_clusters(docs, tuned_bands(percent, recall), percent, rows)
     roots = near.select("root").distinct().select(F.col("root").alias("node"), "root")
     near = near.union(roots).select("node", F.col("root").alias("cluster"))
-    rows = _paragraph_rows(docs)
+    rows = rows.drop("bands")
     equal = rows.groupBy("node").agg(F.min("key").alias("_a"), F.max("key").alias("_b")).where("_a != _b")
     clusters = equal.select("node").join(near, "node", "full").select("node", F.coalesce("cluster", "node").alias("cluster"))
     clusters = clusters.checkpoint()
     found = rows.join(maybe_broadcast(clusters, clusters.count()), "node").drop("node").distinct().checkpoint()
+    files.remove_own_folder(spark, folder)
     return _passages(_long_enough(found, min_words)).withColumnRenamed("key", key)
 
 

@@ -164,6 +164,52 @@ def test_mix_meets_its_targets_and_repeats_itself(spark):
     assert rows == sorted(map(tuple, mixing.mix_sources(docs.repartition(5), F.lit(10), cycle=[1.0, 4.0]).collect()))
 
 
+def words_by_hash(seed: int, n: int) -> list[str]:
+    """Words in the order of their hashes: in this order they are cut nowhere."""
+    some = sorted(set(prose(seed, n)))
+    text = " ".join(some)
+    hashes, _ = word_hashes(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))
+    return [some[k] for k in np.argsort(hashes)]
+
+
+def test_similar_paragraphs_of_one_template_are_linked(spark):
+    some, texts = words_by_hash(510, 4000), []
+    for k in range(100):
+        places = np.sort(np.random.default_rng(k).choice(np.arange(25, len(some)), 18, replace=False))
+        # The two texts differ in one word inside.
+        texts += [" ".join([*some[:25], *(some[place] for place in np.delete(places, skip))]) for skip in (8, 9)]
+    docs = table(spark, dict(enumerate(texts))).withColumn("key", F.col("doc_id"))
+    near = passages._near_clusters(docs, passages.tuned_bands(75, 0.98), 75)
+    assert near.count() == 100 and near.select("root").distinct().count() == 100
+
+
+def test_similar_paragraphs_match_brute_force(spark):
+    draw = np.random.default_rng(520)
+    some, texts = words_by_hash(521, 300), [" ".join(draw.choice(list("abc"), size)) for size in draw.integers(1, 30, 150)]
+    for _ in range(150):
+        # Parts of one sequence, some with a word left out or repeated.
+        first, size, place = draw.integers(0, 12), draw.integers(5, 50), draw.integers(0, 60)
+        part = some[first : first + size]
+        texts.append(" ".join([*part[:place], *part[place + draw.integers(-3, 2) :]] if place > 3 else part))
+    sets = {}
+    for text in texts:
+        hashes, _ = word_hashes(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))
+        for start, size, node in zip(*passages.paragraphs(hashes), strict=True):
+            words = text.split()[start : start + size]
+            sets[int(node.astype(np.int64))] = {tuple(words[k : k + 5]) for k in range(size - 4)}
+    root = {node: node for node in sets}
+    while True:
+        before = dict(root)
+        for a, one in sets.items():
+            for b, other in sets.items():
+                if 100 * len(one & other) >= 75 * len(one | other):
+                    root[a] = root[b] = min(root[a], root[b])
+        if root == before:
+            break
+    near = passages._near_clusters(table(spark, dict(enumerate(texts))).withColumn("key", F.col("doc_id")), 3, 75)
+    assert dict(near.collect()) == {node: low for node, low in root.items() if node != low}
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     assert mixing.mix_sources(none, F.lit(1)).count() == 0
