@@ -13,7 +13,7 @@ their shingles, but not all with all, since a frequent phrase fills a band with
 strangers.  Short paragraphs that are similar differ at their ends only: a
 changed word inside changes too many of their shingles.  They are equal once a few
 shingles are trimmed off, so those with a trimmed form in common are compared with
-one of them.  Long paragraphs and those that repeat a word can differ inside, too.
+one of them.  Long paragraphs and those that repeat words can differ inside, too.
 They are compared with one paragraph of their first bands, and where a band
 still holds several groups, in full.  Connected components cluster what is
 similar.  Clustered paragraphs that follow each other in several documents make
@@ -99,6 +99,15 @@ def distinct_values(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -
     return found[new], np.bincount(stretch[new], minlength=len(starts))
 
 
+def with_close_repeats(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether a word occurs again within a shingle, for each of the given paragraphs."""
+    stretch, place = _stretches(starts, sizes)
+    again = np.zeros(len(place), bool)
+    for k in range(1, WIDTH):
+        again |= (place - starts[stretch] >= k) & (hashes[place] == hashes[place - k])
+    return np.bincount(stretch[again], minlength=len(starts)) > 0
+
+
 def least_values(grams: np.ndarray, starts: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """The bands of paragraphs, one after the other, and the number of them that each paragraph has.
 
@@ -158,10 +167,11 @@ def _paragraph_rows(docs: DataFrame, percent: int) -> DataFrame:
     return docs.select("key", F.inline(cut("text")))
 
 
-def _paragraph_sets(docs: DataFrame, percent: int) -> DataFrame:
-    """``node``, ``n``, the number of different shingles, ``inside`` and ``grams``, the shingles in their order.
+def _paragraph_sets(docs: DataFrame) -> DataFrame:
+    """``node``, ``n``, the number of different shingles, ``doubled``, ``close`` and ``grams``, the shingles in their order.
 
-    ``inside`` says whether a paragraph can be similar to one that differs from it inside.
+    ``doubled`` says whether two neighbouring words occur again in the paragraph,
+    and ``close`` whether a word occurs again within a shingle.
     """
 
     def rows(batches):
@@ -173,14 +183,13 @@ def _paragraph_sets(docs: DataFrame, percent: int) -> DataFrame:
                 starts, sizes = starts[first], sizes[first]
                 grams, counts = shingles(hashes, WIDTH), sizes - WIDTH + 1
                 n = distinct_values(grams, starts, counts)[1]
-                repeats = distinct_values(hashes, starts, sizes)[1] < sizes
-                # Without a repeated word, a difference inside takes as many shingles as a word has neighbours, at least.
-                inside = repeats | (n * (100 - percent) >= (WIDTH - 1) * percent)
-                columns = [pa.array(nodes.astype(np.int64)), pa.array(n, pa.int32()), pa.array(inside)]
+                doubled = distinct_values(shingles(hashes, 2), starts, sizes - 1)[1] < sizes - 1
+                columns = [pa.array(nodes.astype(np.int64)), pa.array(n, pa.int32()), pa.array(doubled)]
+                columns.append(pa.array(with_close_repeats(hashes, starts, sizes)))
                 columns.append(_lists(grams[_stretches(starts, counts)[1]], counts))
-                yield pa.RecordBatch.from_arrays(columns, ["node", "n", "inside", "grams"])
+                yield pa.RecordBatch.from_arrays(columns, ["node", "n", "doubled", "close", "grams"])
 
-    return docs.select("text").mapInArrow(rows, "node long, n int, inside boolean, grams array<long>")
+    return docs.select("text").mapInArrow(rows, "node long, n int, doubled boolean, close boolean, grams array<long>")
 
 
 def _alike_at_heart(sets: DataFrame, percent: int) -> DataFrame:
@@ -214,6 +223,15 @@ def _alike(percent: int) -> Column:
     return sizes & (common * 100 >= (F.col("n") + F.col("n_b") - common) * percent)
 
 
+def _can_differ_inside(percent: int) -> Column:
+    """Whether two paragraphs can be similar without a trimmed form in common.
+
+    A difference inside takes seven shingles, at least, unless words are repeated.
+    """
+    long = (F.least("n", "n_b") - 3) * (100 - percent) >= 7 * percent
+    return F.col("doubled") | F.col("doubled_b") | (F.col("close") & F.col("close_b")) | long
+
+
 def _near_clusters(docs: DataFrame, bands: int, percent: int, rows: DataFrame | None = None) -> DataFrame:
     """``node`` and ``root`` of different but similar paragraphs.
 
@@ -221,26 +239,32 @@ def _near_clusters(docs: DataFrame, bands: int, percent: int, rows: DataFrame |
     """
     rows = _paragraph_rows(docs, percent) if rows is None else rows
     rows = rows.select("node", F.posexplode("bands").alias("rank", "band"))
-    met = rows.groupBy("band").agg(F.min("node").alias("_a"), F.max("node").alias("_b")).where("_a != _b").select("band").checkpoint()
-    rows = rows.join(maybe_broadcast(met, met.count()), "band").distinct().checkpoint()
+    same = Window.partitionBy("band")
+    met = rows.withColumn("_a", F.min("node").over(same)).withColumn("_b", F.max("node").over(same)).where("_a != _b")
+    rows = met.select("band", "node", "rank").distinct().checkpoint()
     nodes = rows.select("node").distinct().checkpoint()
-    sets = _paragraph_sets(docs, percent).join(maybe_broadcast(nodes, nodes.count()), "node")
+    sets = _paragraph_sets(docs).join(maybe_broadcast(nodes, nodes.count()), "node")
     sets = sets.dropDuplicates(["node"]).checkpoint()
     links = _alike_at_heart(sets, percent)
 
-    rows = rows.join(sets.where("inside").drop("inside"), "node")
+    # Even with repeated words, smaller sets are not similar if they differ inside.
+    rows = rows.join(sets.where(F.col("doubled") | (F.col("n") * (100 - percent) >= 3 * percent)), "node")
+    traits = ["node", "n", "doubled", "close", "grams"]
     first = rows.where(F.col("rank") < bands)
-    chosen = first.groupBy("band").agg(F.min(F.struct("node", "n", "grams")).alias("one"))
-    chosen = chosen.select("band", *[F.col(f"one.{name}").alias(f"{name}_b") for name in ("node", "n", "grams")])
-    pairs = first.join(chosen, "band").where((F.col("node") != F.col("node_b")) & _alike(percent))
+    chosen = first.groupBy("band").agg(F.min(F.struct(*traits)).alias("one"))
+    chosen = chosen.select("band", *[F.col(f"one.{name}").alias(f"{name}_b") for name in traits])
+    pairs = first.join(chosen, "band").where((F.col("node") != F.col("node_b")) & _can_differ_inside(percent) & _alike(percent))
     roots = connected_components(links.union(pairs.select("node", "node_b")))
 
     rows = rows.join(maybe_broadcast(roots, roots.count()), "node", "left").withColumn("part", F.coalesce("root", "node"))
     apart = rows.groupBy("band").agg(F.min("part").alias("_a"), F.max("part").alias("_b")).where("_a != _b").select("band")
-    rows = rows.join(apart, "band", "left_semi").select("band", "node", "part", "n", "grams").checkpoint()
-    others = rows.select("band", *[F.col(name).alias(f"{name}_b") for name in ("node", "part", "n", "grams")])
-    near = (F.col("part") < F.col("part_b")) & _alike(percent)
-    pairs = rows.join(others, (rows["band"] == others["band"]) & near).select("node", "node_b").distinct().checkpoint()
+    rows = rows.join(apart, "band", "left_semi").select("band", "part", *traits).checkpoint()
+    # The work is in the pairs and not in the bytes, so the number of tasks is given.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    others = rows.select("band", *[F.col(name).alias(f"{name}_b") for name in ("part", *traits)]).repartition(tasks, "band")
+    near = (F.col("part") < F.col("part_b")) & _can_differ_inside(percent) & _alike(percent)
+    pairs = rows.repartition(tasks, "band").join(others, (rows["band"] == others["band"]) & near)
+    pairs = pairs.select("node", "node_b").distinct().checkpoint()
     return roots if pairs.isEmpty() else connected_components(pairs.union(roots))
 
 
@@ -342,11 +366,11 @@ def repeated_passages(
     near = _near_clusters(docs, tuned_bands(percent, recall), percent, rows)
     roots = near.select("root").distinct().select(F.col("root").alias("node"), "root")
     near = near.union(roots).select("node", F.col("root").alias("cluster"))
-    rows = rows.drop("bands")
-    equal = rows.groupBy("node").agg(F.min("key").alias("_a"), F.max("key").alias("_b")).where("_a != _b")
-    clusters = equal.select("node").join(near, "node", "full").select("node", F.coalesce("cluster", "node").alias("cluster"))
-    clusters = clusters.checkpoint()
-    found = rows.join(maybe_broadcast(clusters, clusters.count()), "node").drop("node").distinct().checkpoint()
+    near = near.checkpoint()
+    equal = Window.partitionBy("node")
+    rows = rows.drop("bands").withColumn("_a", F.min("key").over(equal)).withColumn("_b", F.max("key").over(equal))
+    rows = rows.join(maybe_broadcast(near, near.count()), "node", "left").where("_a != _b or cluster is not null")
+    found = rows.select("key", "start", "size", F.coalesce("cluster", "node").alias("cluster")).distinct().checkpoint()
     files.remove_own_folder(spark, folder)
     return _passages(_long_enough(found, min_words)).withColumnRenamed("key", key)
 

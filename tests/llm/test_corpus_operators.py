@@ -186,6 +186,7 @@ def test_similar_paragraphs_of_one_template_are_linked(spark):
 def test_similar_paragraphs_match_brute_force(spark):
     draw = np.random.default_rng(520)
     some, texts = words_by_hash(521, 300), [" ".join(draw.choice(list("abc"), size)) for size in draw.integers(1, 30, 150)]
+    texts += [f"{text} {text[:size]}" for text, size in zip(texts, draw.integers(1, 20, 150), strict=True)]
     for _ in range(150):
         # Parts of one sequence, some with a word left out or repeated.
         first, size, place = draw.integers(0, 12), draw.integers(5, 50), draw.integers(0, 60)
