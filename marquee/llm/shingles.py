@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-_BLOCK_BYTES = 1 << 20
+_BLOCK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _WORD_MIX = np.uint64(0xD1342543DE82EF95)
 
@@ -39,7 +39,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def text_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The bytes of about a megabyte of texts at a time, and where each text begins and ends.
+    """The bytes of about a quarter of a megabyte of texts at a time, and where each text begins and ends.
 
     A longer text is a block of its own; a null text is an empty one.
     """
