@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -253,3 +254,17 @@ def test_quality_learns_from_rows_with_text_ids(spark):
     rows = [(f"doc-{k}", " ".join(prose(k, 30)) + (" good" if k % 2 else " bad"), k % 2) for k in range(40)]
     weights = quality.fit(spark.createDataFrame(rows, "doc_id string, text string, quality int"))
     assert len(weights.nonzero()[0]) > 0
+
+
+def test_pipeline_hands_texts_to_python_in_small_batches(spark, tmp_path, monkeypatch):
+    spark.range(0, 3000, 1, 1).selectExpr("id AS doc_id", "'made up' AS text").write.parquet(f"{tmp_path}/documents.parquet")
+
+    def batch_sizes(spark, docs, root):
+        def sizes(batches):
+            for batch in batches:
+                yield pa.RecordBatch.from_pydict({"n": pa.array([batch.num_rows], pa.int64())})
+
+        return docs.mapInArrow(sizes, "n long")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", batch_sizes), ("last", lambda spark, docs, root: docs)])
+    assert [row["n"] for row in corpus_pipeline.run(spark, str(tmp_path)).collect()] == [1000, 1000, 1000]
