@@ -15,14 +15,10 @@ from pyspark.sql import functions as F
 from marquee.llm import columns, decontamination, jaccard_join, language, mixing
 from marquee.llm import personal_data as personal
 from marquee.llm.queries import MIX_MAX_EPOCHS, MIX_WEIGHTS
-from marquee.session import temporary_conf, work_dir
+from marquee.session import small_text_batches, work_dir
 from marquee.sources import files
 from marquee.sources.catalog import read_table
 
-# Texts that a Python worker gets at once.  Spark's default of 10,000 rows suits narrow columns:
-# of whole texts, every task holds such a batch several times, in the JVM and in its worker.
-TEXTS_PER_BATCH = 1_000
-
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that are in none of the corpus' languages; name the language where it is missing."""
@@ -78,7 +74,7 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     docs, held = read_table(spark, root, "documents"), None
     for name, stage in STAGES[:-1]:
         folder = work_dir(spark, f"corpus-{name.replace(' ', '-')}")
-        with temporary_conf(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH)):
+        with small_text_batches(spark):
             stage(spark, docs, root).write.parquet(folder)
         if held:
             files.remove_own_folder(spark, held)

@@ -27,7 +27,7 @@ from marquee.llm.columns import maybe_broadcast
 from marquee.llm.components import connected_components
 from marquee.llm.shingles import mixed, set_id, shingles, text_blocks, word_hashes
 from marquee.llm.verification import SKETCH_TYPE, SKETCH_WORDS, may_be_similar, parity_sketch, similar_pairs
-from marquee.session import shared_root
+from marquee.session import shared_root, small_text_batches
 
 WIDTH = 5
 PERCENT = 75
@@ -81,14 +81,17 @@ def likeness(one: Column, other: Column) -> Column:
     give 0.  Null if either is null.
     """
 
-    @F.arrow_udf("double")
-    def compare(ones: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array([compared(*pair) for pair in zip(ones.to_pylist(), others.to_pylist(), strict=True)], pa.float64())
+    def value(text: Column, k: Column) -> Column:
+        return F.substr(text.cast("binary"), 2 * k + 1, F.lit(2))
 
-    return compare(one, other)
+    # Spark's own functions: one more Python step would keep one more worker for every task.
+    equal = F.size(F.filter(F.sequence(F.lit(0), F.lit(HASHES - 1)), lambda k: value(one, k) == value(other, k)))
+    alike = F.when(one == other, 1.0).when((one == "") | (other == ""), 0.0).otherwise(F.greatest(F.lit(0.0), (equal / HASHES * 256 - 1) / 255))
+    return F.when(one.isNotNull() & other.isNotNull(), alike)
 
 
 def compared(one: str | None, other: str | None) -> float | None:
+    """``likeness`` of two fingerprints at hand."""
     if one is None or other is None:
         return None
     if one == other or not one or not other:
@@ -178,6 +181,12 @@ def near_copies(
     """
     shared_root(docs.sparkSession)
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key is not null")
+    with small_text_batches(docs.sparkSession):
+        return _grouped(docs, width, percent).withColumnRenamed("key", key)
+
+
+def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``key`` and ``component`` of the documents that have near copies."""
     # Filtered afterwards: a filter on what Python returns would run it twice.
     found = _band_rows(docs, width).checkpoint().where("node is not null")
     members = found.select("key", "node")
@@ -208,7 +217,7 @@ def near_copies(
         members = members.select("key", F.coalesce("root", "node").alias("node"))
     groups = members.groupBy("node").agg(F.min("key").alias("component"), F.max("key").alias("_last"))
     groups = groups.where("component != _last").select("node", "component")
-    return members.join(groups, "node").groupBy(F.col("key").alias(key)).agg(F.min("component").alias("component"))
+    return members.join(groups, "node").groupBy("key").agg(F.min("component").alias("component"))
 
 
 def _identified_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:

@@ -63,3 +63,12 @@ def test_near_copies_that_meet_only_in_crowded_bands_are_found(spark):
     ]
     found = fingerprints.near_copies(spark.createDataFrame(texts, "doc_id long, text string"))
     assert sorted(map(tuple, found.collect())) == [(key, key - key % 2) for key in range(120)]
+
+
+def test_likeness_of_columns_and_of_values_agree(spark):
+    texts = ["a b c d e f g h", "a b c d e f g i", "x y z", "", None]
+    rows = table(spark, dict(enumerate(texts))).select(fingerprints.fingerprint(F.col("text")).alias("one")).collect()
+    values = [row["one"] for row in rows] + [None]
+    pairs = spark.createDataFrame([(a, b) for a in values for b in values], "one string, other string")
+    for row in pairs.select("*", fingerprints.likeness(F.col("one"), F.col("other")).alias("found")).collect():
+        assert row["found"] == fingerprints.compared(row["one"], row["other"])
