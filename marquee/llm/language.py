@@ -187,7 +187,8 @@ def identified(text: Column, model: LanguageModel) -> Column:
         kind = pa.struct([("language", pa.string()), ("similarity", pa.float64()), ("rejected", pa.bool_())])
         return pa.array(found, kind)
 
-    return identify(text)
+    # Spark moves a filter on the result of a deterministic function below it, and then runs it twice.
+    return identify.asNondeterministic()(text)
 
 
 def training_rows(docs: DataFrame, folds: int = 3, fold: int = 1) -> DataFrame:

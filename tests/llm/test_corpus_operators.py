@@ -268,3 +268,9 @@ def test_pipeline_hands_texts_to_python_in_small_batches(spark, tmp_path, monkey
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", batch_sizes), ("last", lambda spark, docs, root: docs)])
     assert [row["n"] for row in corpus_pipeline.run(spark, str(tmp_path)).collect()] == [1000, 1000, 1000]
+
+
+def test_languages_are_identified_once_per_text(spark):
+    docs = table(spark, {1: "made up words of one language", 2: "other made up words"}).withColumn("lang", F.lit("en"))
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
